@@ -92,7 +92,9 @@ def parse_timestamp(c: Column | str) -> Column:
         F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
         F.when(has_time, part(18, 2)).otherwise(F.lit(0)).cast("decimal(16,6)"),
     )
-    return F.when(t.rlike(DATE_PATTERN), ts)
+    # Seconds of 60 would roll over to the next minute; they name no real time.
+    real_second = (~has_time) | (part(18, 2) < 60)
+    return F.when(t.rlike(DATE_PATTERN) & real_second, ts)
 
 
 def month_start(c: Column | str) -> Column:
