@@ -25,9 +25,6 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-
 # Dates are accepted as yyyy-MM-dd or yyyy-MM-dd HH:mm:ss, nothing else.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
-_MAX_DOUBLE = 1.7976931348623157e308
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -57,13 +54,11 @@ def parse_number(c: Column | str) -> Column:
     """Parse a dirty numeric cell to double; anything that is not a number is null.
 
     Thousands commas are accepted only in groups of three.  ``NaN``, ``inf``,
-    ``12d``, ``n/a``, ``-`` and the empty string are all null.  Typed numeric input
-    passes through, with NaN and infinities turned into null.
+    ``12d``, ``n/a``, ``-`` and the empty string are all null, and so are NaN and
+    infinities in typed numeric input (their text fails the pattern).
     """
     t = strip_ws(_col(c).cast("string"))
-    value = F.regexp_replace(t, ",", "").try_cast("double")
-    ok = t.rlike(NUMBER_PATTERN) & value.between(-_MAX_DOUBLE, _MAX_DOUBLE)
-    return F.when(ok, value)
+    return F.when(t.rlike(NUMBER_PATTERN), F.replace(t, F.lit(","), F.lit("")).try_cast("double"))
 
 
 def is_timestamp_text(c: Column | str) -> Column:
@@ -76,25 +71,24 @@ def parse_timestamp(c: Column | str) -> Column:
 
     The text must name a real calendar date and time (``2025-02-30`` is null);
     other formats such as ``dd/MM/yyyy`` or ``TBD`` are null.  No time zone is
-    involved: the wall-clock fields are assembled directly.
+    involved: date-only cells go through ``try_to_date``, and date-time cells have
+    their wall-clock fields assembled directly.
     """
     t = strip_ws(_col(c).cast("string"))
+    shaped = t.rlike(DATE_PATTERN)
 
     def part(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).cast("int")
 
-    has_time = F.length(t) == 19
-    ts = F.try_make_timestamp_ntz(
-        part(1, 4),
-        part(6, 2),
-        part(9, 2),
-        F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
-        F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
-        F.when(has_time, part(18, 2)).otherwise(F.lit(0)).cast("decimal(16,6)"),
+    with_time = F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)")
     )
+    is_date_only = F.length(t) == 10
     # Seconds of 60 would roll over to the next minute; they name no real time.
-    real_second = (~has_time) | (part(18, 2) < 60)
-    return F.when(t.rlike(DATE_PATTERN) & real_second, ts)
+    return (
+        F.when(shaped & is_date_only, F.try_to_date(t, "yyyy-MM-dd").cast("timestamp_ntz"))
+        .when(shaped & (part(18, 2) < 60), with_time)
+    )
 
 
 def month_start(c: Column | str) -> Column:

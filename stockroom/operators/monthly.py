@@ -85,35 +85,21 @@ class MonthlyTab:
         return total
 
     def monthly_totals(self) -> DataFrame:
-        """``(month, qty, rows)``: per month, the quantity summed over all rows, and the long row count.
+        """``(month, qty, rows)``: per month, the summed quantity and the number of long rows.
 
-        One global aggregate over the wide rows (each month a column sum) and a
-        tiny regroup, instead of melting every cell and shuffling by month.  No
-        rows when the tab has no rows in scope.
+        Aggregated partially before the shuffle, so at most one row per month
+        and task crosses the network.
         """
-        if not self.columns:
-            return self.wide.sparkSession.createDataFrame([], "month date, qty double, rows bigint")
-        sums = [F.sum(self.cell(mc)).alias(f"m{i}") for i, mc in enumerate(self.columns)]
-        agg = self.wide.agg(F.count(F.lit(1)).alias("n"), *sums).where(F.col("n") > 0)
-        per_column = agg.select(
-            F.col("n"),
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(mc.month).alias("month"), F.col(f"m{i}").alias("qty"))
-                        for i, mc in enumerate(self.columns)
-                    ]
-                )
-            ).alias("c"),
-        )
-        return per_column.groupBy(F.col("c.month").alias("month")).agg(
-            F.sum("c.qty").alias("qty"), F.sum("n").alias("rows")
+        return self.long().groupBy("month").agg(
+            F.sum(self.value_name).alias("qty"), F.count(F.lit(1)).alias("rows")
         )
 
     def long(self, months: Sequence[dt.date] | None = None) -> DataFrame:
         """Melt to ``(sku_id, month_label, month, <value_name>)``; blank or junk cells are 0.
 
-        ``months`` limits the melt to those months' columns (column pruning).
+        ``months`` limits the melt to those months' columns (column pruning).  The
+        raw text is melted first and parsed once, as a single column, so the
+        generated code does not grow with the number of months.
         """
         wanted = set(months) if months is not None else None
         cols = [mc for mc in self.columns if wanted is None or mc.month in wanted]
@@ -127,15 +113,19 @@ class MonthlyTab:
             )
         cells = [
             F.struct(
-                F.lit(mc.month).alias("month"),
-                self.cell(mc).alias(value),
+                F.lit(mc.month).alias("month"), F.col(f"`{mc.column}`").cast("string").alias("text")
             ).alias(mc.column)
             for mc in cols
         ]
         melted = self.wide.select("sku_id", *cells).unpivot(
             ["sku_id"], [mc.column for mc in cols], "month_label", "cell"
         )
-        return melted.select("sku_id", "month_label", "cell.month", f"cell.{value}")
+        return melted.select(
+            "sku_id",
+            "month_label",
+            F.col("cell.month").alias("month"),
+            F.coalesce(parse_number(F.col("cell.text")), F.lit(0.0)).alias(value),
+        )
 
 
 def monthly_tab(

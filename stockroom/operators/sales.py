@@ -21,10 +21,6 @@ from stockroom.model import POLICY, Model, Policy
 from stockroom.operators.forecast import with_month_trend
 
 
-def _one_row_or_none(df: DataFrame) -> DataFrame:
-    return df
-
-
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -290,7 +286,7 @@ def top_sellers(model: Model, k: int = 10, n: int = 3) -> DataFrame:
     if len(model.sales.months()) < n:
         return _empty(spark, schema)
     recent = model.sales.recent_months(n)
-    per_sku = model.sales.wide.groupBy("sku_id").agg(F.sum(model.sales.row_total(recent)).alias("sales_qty"))
+    per_sku = model.sales.long(recent).groupBy("sku_id").agg(F.sum("sales_qty").alias("sales_qty"))
     top = per_sku.orderBy(F.desc("sales_qty"), F.asc("sku_id")).limit(k)
     # Ranking runs over the k rows left after the top-k.
     rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.desc("sales_qty"), F.asc("sku_id")))

@@ -60,7 +60,7 @@ def scor_metrics(model: Model, inv: DataFrame | None = None, policy: Policy = PO
     value = inv.agg(
         F.when(F.count(F.lit(1)) > 0, F.sum("stock_value")).alias("total_inventory_value")
     )
-    sold = model.sales.wide.agg(F.sum(model.sales.row_total()).alias("sales_qty"))
+    sold = model.sales.long().agg(F.sum("sales_qty").alias("sales_qty"))
     price = model.product.agg(
         (F.avg("unit_price") if "unit_price" in model.product.columns else F.lit(None).cast("double")).alias(
             "unit_price"
@@ -99,8 +99,9 @@ def scor_by_category(model: Model, inv: DataFrame | None = None, policy: Policy
     )
     value = inv.groupBy("category").agg(F.sum("stock_value").alias("total_inventory_value"))
     sold = (
-        model.sales.wide.groupBy("sku_id")
-        .agg(F.sum(model.sales.row_total()).alias("sales_qty"))
+        model.sales.long()
+        .groupBy("sku_id")
+        .agg(F.sum("sales_qty").alias("sales_qty"))
         .join(pairs, "sku_id", "inner")
         .groupBy("category")
         .agg(F.sum("sales_qty").alias("sales_qty"))
@@ -238,11 +239,11 @@ def category_scope_counts(model: Model) -> DataFrame:
             .withColumn("table_name", F.lit(name))
         )
 
-    sales = model.sales.wide.groupBy("sku_id").agg(
-        model.sales.row_count_expr().alias("rows"), F.sum(model.sales.row_total()).alias("qty")
+    sales = model.sales.long().groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("sales_qty").alias("qty")
     )
-    forecast = model.forecast.wide.groupBy("sku_id").agg(
-        model.forecast.row_count_expr().alias("rows"), F.sum(model.forecast.row_total()).alias("qty")
+    forecast = model.forecast.long().groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("forecast_qty").alias("qty")
     )
     po = model.restrict(
         model.po_lines.groupBy("sku_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("order_qty").alias("qty"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,14 +75,30 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, root: str, builders: dict[str, Callable[[], DataFrame]], run_id: str | None = None
+    spark: SparkSession,
+    root: str,
+    phases: list[dict[str, Callable[[], DataFrame]]],
+    run_id: str | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Write each table of ``builders`` under ``root`` for one run, then its manifest."""
+    """Write every table of every phase under ``root`` for one run, then the manifest.
+
+    Tables within a phase are independent and are written as concurrent Spark
+    jobs (small reports then share the cluster instead of running one after the
+    other); a phase starts after the previous one is written, so later tables may
+    read earlier ones back.
+    """
     run_id = run_id or new_run_id()
-    written = []
-    for name, build in builders.items():
+    written: list[tuple[str, int, str]] = []
+
+    def run(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int, str]:
+        name, build = item
         path = table_path(root, name, run_id)
-        written.append((name, write_table(build(), path), path))
+        return name, write_table(build(), path), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for phase in phases:
+            written += list(pool.map(run, phase.items()))
     return write_manifest(spark, root, run_id, written)
 
 
@@ -114,9 +131,11 @@ def publish_reports(model: Model, root: str, run_id: str | None = None) -> DataF
     def detail() -> DataFrame:
         return spark.read.parquet(detail_path)
 
-    builders: dict[str, Callable[[], DataFrame]] = {
+    first: dict[str, Callable[[], DataFrame]] = {
         "inventory_metrics": lambda: inventory.inventory_metrics(model),
         "forecast_error_detail": lambda: forecast.error_detail(model),
+    }
+    rest: dict[str, Callable[[], DataFrame]] = {
         "monthly_accuracy": lambda: forecast.monthly_accuracy(detail()),
         "forecast_accuracy": lambda: forecast.forecast_accuracy(detail()),
         "sales_performance": lambda: sales.sales_performance(model),
@@ -128,8 +147,11 @@ def publish_reports(model: Model, root: str, run_id: str | None = None) -> DataF
         "top_doi": lambda: inventory.top_doi(inv(), POLICY.top_k),
         "data_status": lambda: scorecard.data_status(model),
     }
-    manifest = publish(spark, root, builders, run_id)
-    return manifest.select(F.col("table_name").alias("report_name"), "row_count")
+    manifest = publish(spark, root, [first, rest], run_id)
+    order = {name: i for i, name in enumerate(REPORTS)}
+    rows = [(r["table_name"], r["row_count"]) for r in manifest.collect()]
+    rows.sort(key=lambda r: order.get(r[0], len(order)))
+    return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
 def clean_tables(model: Model) -> dict[str, Callable[[], DataFrame]]:
@@ -153,7 +175,7 @@ def publish_model(model: Model, root: str, run_id: str | None = None) -> DataFra
     what was published.
     """
     spark = model.product.sparkSession
-    manifest = publish(spark, root, clean_tables(model), run_id)
+    manifest = publish(spark, root, [clean_tables(model)], run_id)
     parts = []
     for row in manifest.select("table_name", "path").collect():
         df = spark.read.parquet(row["path"])
