@@ -50,6 +50,16 @@ def is_number(c: Column | str) -> Column:
     return strip_ws(_col(c).cast("string")).rlike(NUMBER_PATTERN)
 
 
+def trimmed_text(c: Column | str) -> Column:
+    """The cell as text with surrounding white space removed (input to the ``*_from_text`` parsers)."""
+    return strip_ws(_col(c).cast("string"))
+
+
+def number_from_text(t: Column) -> Column:
+    """:func:`parse_number` for text that is already trimmed."""
+    return F.when(t.rlike(NUMBER_PATTERN), F.replace(t, F.lit(","), F.lit("")).try_cast("double"))
+
+
 def parse_number(c: Column | str) -> Column:
     """Parse a dirty numeric cell to double; anything that is not a number is null.
 
@@ -57,8 +67,7 @@ def parse_number(c: Column | str) -> Column:
     ``12d``, ``n/a``, ``-`` and the empty string are all null, and so are NaN and
     infinities in typed numeric input (their text fails the pattern).
     """
-    t = strip_ws(_col(c).cast("string"))
-    return F.when(t.rlike(NUMBER_PATTERN), F.replace(t, F.lit(","), F.lit("")).try_cast("double"))
+    return number_from_text(trimmed_text(c))
 
 
 def is_timestamp_text(c: Column | str) -> Column:
@@ -74,7 +83,11 @@ def parse_timestamp(c: Column | str) -> Column:
     involved: date-only cells go through ``try_to_date``, and date-time cells have
     their wall-clock fields assembled directly.
     """
-    t = strip_ws(_col(c).cast("string"))
+    return timestamp_from_text(trimmed_text(c))
+
+
+def timestamp_from_text(t: Column) -> Column:
+    """:func:`parse_timestamp` for text that is already trimmed."""
     shaped = t.rlike(DATE_PATTERN)
 
     def part(pos: int, length: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from stockroom.operators.cleaning import (
     restrict_to_skus,
 )
 from stockroom.operators.monthly import MonthlyTab, forecast_tab, sales_tab
-from stockroom.sources.tabs import RawTabs, read_tabs
+from stockroom.sources.tabs import RawTabs, TabReader, read_tabs
 
 
 @dataclass(frozen=True)
@@ -35,24 +35,63 @@ class Policy:
 POLICY = Policy()
 
 
-@dataclass(frozen=True)
 class Model:
     """Clean tables of one workbook snapshot, facts restricted to active SKUs.
 
-    ``active`` holds the trimmed key of every in-scope product row (repeats
-    included) and is only used for semi joins.  ``po_lines`` and ``stock_rows``
-    are parsed but not yet restricted, so jobs can aggregate them by SKU first
-    and restrict the (much smaller) aggregate; ``po`` and ``stock`` are the
-    restricted tables.
+    Every table is built on first use from the raw tabs, so a job touches only
+    the tabs it needs.  ``active`` holds the trimmed key of every in-scope product
+    row (repeats included) and is only used for semi joins.  ``po_lines`` and
+    ``stock_rows`` are parsed but not yet restricted, so jobs can aggregate them
+    by SKU first and restrict the (much smaller) aggregate; ``po`` and ``stock``
+    are the restricted tables.
     """
 
-    product: DataFrame
-    active: DataFrame
-    sales: MonthlyTab
-    forecast: MonthlyTab
-    po_lines: DataFrame
-    stock_rows: DataFrame
-    suppliers: DataFrame
+    TABLES = ("product", "active", "sales", "forecast", "po_lines", "stock_rows", "suppliers")
+
+    def __init__(self, raw: RawTabs | TabReader, default_year: int | None = None, **given) -> None:
+        unknown = set(given) - set(self.TABLES)
+        if unknown:
+            raise TypeError(f"unknown model tables {sorted(unknown)}")
+        self._raw = raw
+        self._default_year = default_year
+        self._given = dict(given)
+
+    def _table(self, name: str, build):
+        if name not in self._given:
+            self._given[name] = build()
+        return self._given[name]
+
+    @property
+    def product(self) -> DataFrame:
+        return self._table("product", lambda: clean_product_master(self._raw.product))
+
+    @property
+    def active(self) -> DataFrame:
+        return self._table("active", lambda: active_sku_rows(self._raw.product))
+
+    @property
+    def sales(self) -> MonthlyTab:
+        return self._table("sales", lambda: sales_tab(self._raw.sales, self.active, self._default_year))
+
+    @property
+    def forecast(self) -> MonthlyTab:
+        return self._table("forecast", lambda: forecast_tab(self._raw.forecast, self.active, self._default_year))
+
+    @property
+    def po_lines(self) -> DataFrame:
+        return self._table("po_lines", lambda: parse_purchase_orders(self._raw.po))
+
+    @property
+    def stock_rows(self) -> DataFrame:
+        return self._table("stock_rows", lambda: parse_stock(self._raw.stock))
+
+    @property
+    def suppliers(self) -> DataFrame:
+        return self._table("suppliers", lambda: self._raw.suppliers)
+
+    def replace(self, **changes) -> Model:
+        """A model with some tables swapped; the others are rebuilt from the same tabs."""
+        return Model(self._raw, self._default_year, **{**self._given, **changes})
 
     @property
     def po(self) -> DataFrame:
@@ -78,8 +117,7 @@ class Model:
     def restrict_products(self, products: DataFrame) -> Model:
         """The model of a product subset: those product rows, and facts of their SKUs only."""
         skus = products.select("sku_id")
-        return replace(
-            self,
+        return self.replace(
             product=products,
             active=skus,
             sales=self.sales.restrict(skus),
@@ -91,17 +129,9 @@ class Model:
         return self.restrict_products(self.product.where(F.col("category") == F.lit(category)))
 
 
-def build_model(raw: RawTabs, default_year: int | None = None) -> Model:
-    active = active_sku_rows(raw.product)
-    return Model(
-        product=clean_product_master(raw.product),
-        active=active,
-        sales=sales_tab(raw.sales, active, default_year),
-        forecast=forecast_tab(raw.forecast, active, default_year),
-        po_lines=parse_purchase_orders(raw.po),
-        stock_rows=parse_stock(raw.stock),
-        suppliers=raw.suppliers,
-    )
+def build_model(raw: RawTabs | TabReader, default_year: int | None = None) -> Model:
+    """The clean model of a set of raw tabs (nothing is read until a table is used)."""
+    return Model(raw, default_year)
 
 
 def load_model(spark: SparkSession, root: str, fmt: str = "parquet", default_year: int | None = None) -> Model:

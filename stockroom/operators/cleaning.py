@@ -13,7 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.text import clean_key, parse_number, parse_timestamp
+from stockroom.functions.text import (
+    clean_key,
+    number_from_text,
+    parse_number,
+    timestamp_from_text,
+    trimmed_text,
+)
 
 # Product columns in report order; the numeric ones are parsed from text.
 PRODUCT_TEXT_COLUMNS = ("status", "product_name", "brand", "category", "sku_tier")
@@ -105,17 +111,26 @@ def parse_purchase_orders(po_raw: DataFrame) -> DataFrame:
     """PO lines with clean key, parsed dates and numbers; not yet restricted to active SKUs."""
     require_columns(po_raw, ["sku_id"], "po_lines")
     po_raw = spread_narrow_scan(po_raw)
+    typed = set(PO_DATE_COLUMNS) | set(PO_NUMERIC_COLUMNS)
+    kept = [n for n in po_raw.columns if n in typed or n in ("sku_id", "po_number", "po_status", "entered_at")]
+    # Trim each typed cell once in its own projection; the parsers below refer to
+    # the trimmed text several times, and the optimizer keeps the trim separate
+    # rather than repeating it.
+    trimmed = po_raw.select(
+        *[
+            (clean_key(n) if n == "sku_id" else trimmed_text(n) if n in typed else F.col(n)).alias(n)
+            for n in kept
+        ]
+    )
     cols = []
-    for name in po_raw.columns:
-        if name == "sku_id":
-            cols.append(clean_key(name).alias(name))
-        elif name in PO_DATE_COLUMNS:
-            cols.append(parse_timestamp(name).alias(name))
+    for name in kept:
+        if name in PO_DATE_COLUMNS:
+            cols.append(timestamp_from_text(F.col(name)).alias(name))
         elif name in PO_NUMERIC_COLUMNS:
-            cols.append(parse_number(name).alias(name))
-        elif name in ("po_number", "po_status", "entered_at"):
+            cols.append(number_from_text(F.col(name)).alias(name))
+        else:
             cols.append(F.col(name))
-    return po_raw.select(*cols)
+    return trimmed.select(*cols)
 
 
 PO_OUTPUT_COLUMNS = (

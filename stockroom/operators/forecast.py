@@ -21,11 +21,19 @@ def po_monthly(po: DataFrame) -> DataFrame:
     """Ordered units per SKU and order month, any status; undated lines drop out.
 
     The sum covers non-null quantities and is 0 when every quantity is null.
+    Undated lines form a null-month group that is dropped by a test on an
+    aggregate (``count(order_date) > 0``): unlike a filter on the parsed date, it
+    cannot be pushed below the aggregation, so each date is parsed once, after
+    the scan has been spread.
     """
     return (
-        po.where(F.col("order_date").isNotNull())
-        .groupBy("sku_id", month_start("order_date").alias("order_month"))
-        .agg(F.coalesce(F.sum("order_qty"), F.lit(0.0)).alias("order_qty"))
+        po.groupBy("sku_id", month_start("order_date").alias("order_month"))
+        .agg(
+            F.coalesce(F.sum("order_qty"), F.lit(0.0)).alias("order_qty"),
+            F.count("order_date").alias("dated_lines"),
+        )
+        .where(F.col("dated_lines") > 0)
+        .drop("dated_lines")
     )
 
 

@@ -13,7 +13,6 @@ skewed keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,7 +128,7 @@ def inventory_metrics(model: Model, policy: Policy = POLICY) -> DataFrame:
 def inventory_metrics_default_band(model: Model, policy: Policy = POLICY) -> DataFrame:
     """Inventory metrics for a product tab without band columns: fixed band, no action quantities."""
     product = model.product.drop("min_stock_level_month", "max_stock_level_month")
-    inv = inventory_metrics(replace(model, product=product), policy)
+    inv = inventory_metrics(model.replace(product=product), policy)
     return inv.select(
         "sku_id", "warehouse", "stock_qty", "avg_sales_3m", "doi", "cover_months", "inventory_status",
         "stock_value",

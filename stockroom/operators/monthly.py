@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.headers import header_month, is_month_header
-from stockroom.functions.text import clean_key, parse_number
+from stockroom.functions.text import clean_key, number_from_text, parse_number, trimmed_text
 from stockroom.operators.cleaning import first_present, restrict_to_skus
 
 SALES_ID_ALIASES = ("sku_id", "current_sku")
@@ -120,11 +120,11 @@ class MonthlyTab:
         melted = self.wide.select("sku_id", *cells).unpivot(
             ["sku_id"], [mc.column for mc in cols], "month_label", "cell"
         )
-        return melted.select(
-            "sku_id",
-            "month_label",
-            F.col("cell.month").alias("month"),
-            F.coalesce(parse_number(F.col("cell.text")), F.lit(0.0)).alias(value),
+        trimmed = melted.select(
+            "sku_id", "month_label", F.col("cell.month").alias("month"), trimmed_text("cell.text").alias("t")
+        )
+        return trimmed.select(
+            "sku_id", "month_label", "month", F.coalesce(number_from_text(F.col("t")), F.lit(0.0)).alias(value)
         )
 
 

@@ -162,11 +162,19 @@ def monthly_sales_trend(model: Model) -> DataFrame:
 
 
 def po_monthly_totals(model: Model) -> DataFrame:
-    """``(month, qty, rows)`` of in-scope PO lines by order month (null month: undated lines)."""
+    """``(month, qty, rows, dated)`` of in-scope PO lines by order month.
+
+    Undated lines form the null-month row (``dated`` = 0); callers drop it with a
+    test on ``dated``, which is not pushed below the aggregation.
+    """
     per = model.po_lines.groupBy("sku_id", month_start("order_date").alias("month")).agg(
-        F.coalesce(F.sum("order_qty"), F.lit(0.0)).alias("qty"), F.count(F.lit(1)).alias("rows")
+        F.coalesce(F.sum("order_qty"), F.lit(0.0)).alias("qty"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("order_date").alias("dated"),
+    )
+    return model.restrict(per).groupBy("month").agg(
+        F.sum("qty").alias("qty"), F.sum("rows").alias("rows"), F.sum("dated").alias("dated")
     )
-    return model.restrict(per).groupBy("month").agg(F.sum("qty").alias("qty"), F.sum("rows").alias("rows"))
 
 
 def monthly_plan_vs_actual(model: Model) -> DataFrame:
@@ -178,7 +186,7 @@ def monthly_plan_vs_actual(model: Model) -> DataFrame:
             *[(F.col("qty") if which == k else F.lit(0.0)).alias(k) for k in ("s", "f", "p")],
         )
 
-    po = po_monthly_totals(model).where(F.col("month").isNotNull())
+    po = po_monthly_totals(model).where(F.col("dated") > 0)
     combined = (
         part(model.sales.monthly_totals(), "s")
         .unionByName(part(model.forecast.monthly_totals(), "f"))

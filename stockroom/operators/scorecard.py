@@ -206,10 +206,15 @@ def po_status_summary(model: Model) -> DataFrame:
 
 def perfect_order_rate_by_month(model: Model) -> DataFrame:
     """Per order month: lines, lines exactly ``Closed``, and their percentage."""
+    # Undated lines are dropped by an aggregate test (see forecast.po_monthly).
     per = (
-        model.po_lines.where(F.col("order_date").isNotNull())
-        .groupBy("sku_id", month_start("order_date").alias("order_month"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(_closed()).alias("closed_lines"))
+        model.po_lines.groupBy("sku_id", month_start("order_date").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(_closed()).alias("closed_lines"),
+            F.count("order_date").alias("dated_lines"),
+        )
+        .where(F.col("dated_lines") > 0)
     )
     by_month = model.restrict(per).groupBy("order_month").agg(
         F.sum("lines").alias("lines"), F.sum("closed_lines").alias("closed_lines")

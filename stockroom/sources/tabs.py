@@ -117,6 +117,33 @@ class RawTabs:
         return {TAB_NAMES[k]: getattr(self, k) for k in TAB_NAMES}
 
 
-def read_tabs(spark: SparkSession, root: str, fmt: str = "parquet") -> RawTabs:
-    """Read all six tabs under ``root`` (a folder, or a database name for ``table``)."""
-    return RawTabs(**{key: read_tab(spark, root, tab, fmt) for key, tab in TAB_NAMES.items()})
+class TabReader:
+    """The six tabs under ``root``, each opened on first use.
+
+    A job that needs two tabs resolves only those two; opening a tab reads its
+    schema (file footers), which is a small job per tab.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._frames: dict[str, DataFrame] = {}
+
+    def _tab(self, key: str) -> DataFrame:
+        if key not in self._frames:
+            self._frames[key] = read_tab(self._spark, self._root, TAB_NAMES[key], self._fmt)
+        return self._frames[key]
+
+    product = property(lambda self: self._tab("product"))
+    sales = property(lambda self: self._tab("sales"))
+    forecast = property(lambda self: self._tab("forecast"))
+    po = property(lambda self: self._tab("po"))
+    stock = property(lambda self: self._tab("stock"))
+    suppliers = property(lambda self: self._tab("suppliers"))
+
+    def by_name(self) -> dict[str, DataFrame]:
+        return {TAB_NAMES[k]: self._tab(k) for k in TAB_NAMES}
+
+
+def read_tabs(spark: SparkSession, root: str, fmt: str = "parquet") -> TabReader:
+    """The six tabs under ``root`` (a folder, or a database name for ``table``), opened lazily."""
+    return TabReader(spark, root, fmt)

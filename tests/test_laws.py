@@ -69,10 +69,7 @@ def test_latest_month_by_sku_adds_up_to_sales_performance(model):
 
 
 def test_repartitioning_changes_nothing(spark, model):
-    from dataclasses import replace
-
-    shuffled = replace(
-        model,
+    shuffled = model.replace(
         po_lines=model.po_lines.repartition(7),
         stock_rows=model.stock_rows.repartition(5, "warehouse"),
     )
