@@ -221,6 +221,27 @@ def with_month_trend(monthly: DataFrame, value: str, previous: str) -> DataFrame
     return out.withColumn("trend", trend).orderBy("month")
 
 
+def forecast_accuracy_by_period(detail: DataFrame, periods: DataFrame) -> DataFrame:
+    """Matched rows, MAPE and bias per reporting period.
+
+    ``periods`` has ``(period, start_month, end_month)``; null bounds mean no bound.
+    The detail is first reduced to one row per month (count and sums), so only
+    those few rows meet the period rows.
+    """
+    per_month = detail.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ape").alias("sum_ape"), F.sum("forecast_error").alias("sum_err")
+    )
+    bounded = F.col("start_month").isNotNull()
+    in_period = (~bounded) | ((F.col("month") >= F.col("start_month")) & (F.col("month") <= F.col("end_month")))
+    joined = periods.join(F.broadcast(per_month), in_period, "left")
+    out = joined.groupBy("period", "start_month", "end_month").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("matched_rows"),
+        (F.sum("sum_ape") / F.sum("n")).alias("overall_mape"),
+        (F.sum("sum_err") / F.sum("n")).alias("forecast_bias"),
+    )
+    return out.orderBy("period")
+
+
 def monthly_accuracy_trend(detail: DataFrame) -> DataFrame:
     return with_month_trend(monthly_accuracy(detail).select("month", "accuracy_pct"), "accuracy_pct", "previous_pct")
 

@@ -366,3 +366,19 @@ def status_by_abc_class(inv: DataFrame) -> DataFrame:
         F.sum("qty_to_order").alias("qty_to_order"),
         F.sum("qty_to_reduce").alias("qty_to_reduce"),
     )
+
+
+def inventory_by_warehouse(inv: DataFrame) -> DataFrame:
+    """Per site: rows, units and value on hand, rows per status, and units to order or reduce."""
+    status = F.col("inventory_status")
+    return inv.groupBy("warehouse").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("stock_qty").alias("stock_qty"),
+        F.sum("stock_value").alias("stock_value"),
+        F.count_if(status == F.lit(NEED)).alias("replenish_rows"),
+        F.count_if(status == F.lit(IDEAL)).alias("ideal_rows"),
+        F.count_if(status == F.lit(HIGH)).alias("high_stock_rows"),
+        F.count_if(status == F.lit(UNKNOWN)).alias("unknown_rows"),
+        F.sum("qty_to_order").alias("units_to_order"),
+        F.sum("qty_to_reduce").alias("units_to_reduce"),
+    )

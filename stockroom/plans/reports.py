@@ -187,6 +187,11 @@ def inventory_value_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.inventory_value_by_brand(_inv(spark, source_dir))
 
 
+def inventory_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site-level view of inventory health, for balancing stock between warehouses."""
+    return inventory.inventory_by_warehouse(_inv(spark, source_dir))
+
+
 def status_by_abc_class(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.status_by_abc_class(_inv(spark, source_dir))
 
@@ -243,27 +248,10 @@ def forecast_accuracy_by_category(spark: SparkSession, source_dir: str) -> DataF
 def forecast_accuracy_by_period(
     spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    from pyspark.sql import functions as F
-
+    """MAPE and bias for the last 3, 6, 12 months, year to date and all time."""
     model = model_of(spark, source_dir)
-    latest = sales._as_of_month(model, as_of)
-    periods = sales.periods_frame(spark, latest)
-    detail = forecast.error_detail(model)
-    # Five period rows against the matched detail rows; the period side is broadcast.
-    joined = detail.join(F.broadcast(periods), sales.in_period(F.col("month")), "inner")
-    stats = joined.groupBy("period").agg(
-        F.count(F.lit(1)).alias("matched_rows"),
-        F.avg("ape").alias("overall_mape"),
-        F.avg("forecast_error").alias("forecast_bias"),
-    )
-    return (
-        periods.join(stats, "period", "left")
-        .select(
-            "period", "start_month", "end_month",
-            F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"),
-            "overall_mape", "forecast_bias",
-        )
-        .orderBy("period")
+    return forecast.forecast_accuracy_by_period(
+        forecast.error_detail(model), sales.periods_frame(spark, sales._as_of_month(model, as_of))
     )
 
 
