@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.headers import clean_header_map, header_month, is_month_header
 from stockroom.functions.text import clean_key, is_blank, is_number, parse_timestamp
-from stockroom.operators.cleaning import PO_DATE_COLUMNS, PO_NUMERIC_COLUMNS, PRODUCT_NUMERIC_COLUMNS, first_present
+from stockroom.operators.cleaning import (
+    PO_DATE_COLUMNS,
+    PO_NUMERIC_COLUMNS,
+    PRODUCT_NUMERIC_COLUMNS,
+    first_present,
+    spread_narrow_scan,
+)
 from stockroom.operators.monthly import FORECAST_ID_ALIASES, SALES_ID_ALIASES, detect_month_columns
 from stockroom.sources.tabs import RawTabs
 
@@ -46,7 +52,7 @@ def _typed_columns(raw: RawTabs) -> list[tuple[str, DataFrame, list[str], list[s
         ("product_master", raw.product, present(raw.product, PRODUCT_NUMERIC_COLUMNS), []),
         ("sales_wide", raw.sales, sales_months, []),
         ("rofo_wide", raw.forecast, forecast_months, []),
-        ("po_lines", raw.po, present(raw.po, PO_NUMERIC_COLUMNS), present(raw.po, PO_DATE_COLUMNS)),
+        ("po_lines", spread_narrow_scan(raw.po), present(raw.po, PO_NUMERIC_COLUMNS), present(raw.po, PO_DATE_COLUMNS)),
         ("stock_onhand", raw.stock, present(raw.stock, ("quantity_available",)), []),
     ]
 

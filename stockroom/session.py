@@ -7,10 +7,16 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans at run time: it turns
-# a join into a broadcast only when the measured side is under the threshold,
-# splits skewed join partitions, and coalesces small shuffle partitions.
+# a join into a broadcast only when the side's measured size (after its shuffle
+# stage ran) is under the adaptive threshold, splits skewed join partitions, and
+# coalesces small shuffle partitions.  The adaptive threshold is set above the
+# static one so that the active-SKU key set -- a few tens of MB for millions of
+# SKUs -- is broadcast into the PO-line semi join instead of shuffling every line
+# by SKU; the static planner keeps the default, since its estimates are not
+# measured.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
