@@ -57,7 +57,9 @@ def trimmed_text(c: Column | str) -> Column:
 
 def number_from_text(t: Column) -> Column:
     """:func:`parse_number` for text that is already trimmed."""
-    return F.when(t.rlike(NUMBER_PATTERN), F.replace(t, F.lit(","), F.lit("")).try_cast("double"))
+    value = F.replace(t, F.lit(","), F.lit("")).try_cast("double")
+    # An exponent too large for a double reads as infinity; that is no quantity.
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_number(c: Column | str) -> Column:
@@ -65,7 +67,8 @@ def parse_number(c: Column | str) -> Column:
 
     Thousands commas are accepted only in groups of three.  ``NaN``, ``inf``,
     ``12d``, ``n/a``, ``-`` and the empty string are all null, and so are NaN and
-    infinities in typed numeric input (their text fails the pattern).
+    infinities in typed numeric input (their text fails the pattern) and numbers
+    too large for a double.
     """
     return number_from_text(trimmed_text(c))
 

@@ -11,7 +11,7 @@ pm_t AS (
 active AS (SELECT DISTINCT k AS sku_id FROM pm_t WHERE upper(status) = 'ACTIVE'),
 product AS (
   SELECT k AS sku_id, status, product_name, brand, category, sku_tier,
-  CASE WHEN regexp_full_match(t_unit_price, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_unit_price, ',', '') AS DOUBLE) END AS unit_price, CASE WHEN regexp_full_match(t_sales_price_het, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_sales_price_het, ',', '') AS DOUBLE) END AS sales_price_het, CASE WHEN regexp_full_match(t_min_stock_level_month, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_min_stock_level_month, ',', '') AS DOUBLE) END AS min_stock_level_month, CASE WHEN regexp_full_match(t_max_stock_level_month, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_max_stock_level_month, ',', '') AS DOUBLE) END AS max_stock_level_month, CASE WHEN regexp_full_match(t_lead_time_days, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_lead_time_days, ',', '') AS DOUBLE) END AS lead_time_days,
+  CASE WHEN regexp_full_match(t_unit_price, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_unit_price, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_unit_price, ',', '') AS DOUBLE) END AS unit_price, CASE WHEN regexp_full_match(t_sales_price_het, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_sales_price_het, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_sales_price_het, ',', '') AS DOUBLE) END AS sales_price_het, CASE WHEN regexp_full_match(t_min_stock_level_month, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_min_stock_level_month, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_min_stock_level_month, ',', '') AS DOUBLE) END AS min_stock_level_month, CASE WHEN regexp_full_match(t_max_stock_level_month, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_max_stock_level_month, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_max_stock_level_month, ',', '') AS DOUBLE) END AS max_stock_level_month, CASE WHEN regexp_full_match(t_lead_time_days, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_lead_time_days, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_lead_time_days, ',', '') AS DOUBLE) END AS lead_time_days,
   abc_classification
   FROM pm_t WHERE upper(status) = 'ACTIVE'
 ),
@@ -24,7 +24,7 @@ sales_m AS (
 ),
 sales_long AS (
   SELECT sku_id, month_label, make_date(CASE WHEN length(y) = 2 THEN 2000 + CAST(y AS INTEGER) ELSE CAST(y AS INTEGER) END, CASE WHEN l LIKE '%jan%' THEN 1 WHEN l LIKE '%feb%' THEN 2 WHEN l LIKE '%mar%' THEN 3 WHEN l LIKE '%apr%' THEN 4 WHEN l LIKE '%may%' THEN 5 WHEN l LIKE '%jun%' THEN 6 WHEN l LIKE '%jul%' THEN 7 WHEN l LIKE '%aug%' THEN 8 WHEN l LIKE '%sep%' THEN 9 WHEN l LIKE '%oct%' THEN 10 WHEN l LIKE '%nov%' THEN 11 WHEN l LIKE '%dec%' THEN 12 END, 1) AS month,
-         COALESCE(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END, CAST(0 AS DOUBLE)) AS sales_qty
+         COALESCE(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END, CAST(0 AS DOUBLE)) AS sales_qty
   FROM sales_m
 ),
 rofo_w AS (SELECT regexp_replace(CAST(sku_id AS VARCHAR), '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS sku_id, COLUMNS('(?i).*(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec).*') FROM rofo_wide),
@@ -36,7 +36,7 @@ rofo_m AS (
 ),
 forecast_long AS (
   SELECT sku_id, month_label, make_date(CASE WHEN length(y) = 2 THEN 2000 + CAST(y AS INTEGER) ELSE CAST(y AS INTEGER) END, CASE WHEN l LIKE '%jan%' THEN 1 WHEN l LIKE '%feb%' THEN 2 WHEN l LIKE '%mar%' THEN 3 WHEN l LIKE '%apr%' THEN 4 WHEN l LIKE '%may%' THEN 5 WHEN l LIKE '%jun%' THEN 6 WHEN l LIKE '%jul%' THEN 7 WHEN l LIKE '%aug%' THEN 8 WHEN l LIKE '%sep%' THEN 9 WHEN l LIKE '%oct%' THEN 10 WHEN l LIKE '%nov%' THEN 11 WHEN l LIKE '%dec%' THEN 12 END, 1) AS month,
-         COALESCE(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END, CAST(0 AS DOUBLE)) AS forecast_qty
+         COALESCE(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END, CAST(0 AS DOUBLE)) AS forecast_qty
   FROM rofo_m
 ),
 po_t AS (
@@ -48,7 +48,7 @@ po_t AS (
 po_all AS (
   SELECT po_number, sku_id,
   CASE WHEN regexp_full_match(t_order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN COALESCE(try_strptime(t_order_date, '%Y-%m-%d %H:%M:%S'), try_strptime(t_order_date, '%Y-%m-%d')) END AS order_date, CASE WHEN regexp_full_match(t_expected_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN COALESCE(try_strptime(t_expected_delivery_date, '%Y-%m-%d %H:%M:%S'), try_strptime(t_expected_delivery_date, '%Y-%m-%d')) END AS expected_delivery_date, CASE WHEN regexp_full_match(t_actual_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN COALESCE(try_strptime(t_actual_delivery_date, '%Y-%m-%d %H:%M:%S'), try_strptime(t_actual_delivery_date, '%Y-%m-%d')) END AS actual_delivery_date,
-  CASE WHEN regexp_full_match(t_order_qty, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_order_qty, ',', '') AS DOUBLE) END AS order_qty, CASE WHEN regexp_full_match(t_received_qty, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_received_qty, ',', '') AS DOUBLE) END AS received_qty, CASE WHEN regexp_full_match(t_unit_price, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_unit_price, ',', '') AS DOUBLE) END AS unit_price, CASE WHEN regexp_full_match(t_total_value, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t_total_value, ',', '') AS DOUBLE) END AS total_value,
+  CASE WHEN regexp_full_match(t_order_qty, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_order_qty, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_order_qty, ',', '') AS DOUBLE) END AS order_qty, CASE WHEN regexp_full_match(t_received_qty, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_received_qty, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_received_qty, ',', '') AS DOUBLE) END AS received_qty, CASE WHEN regexp_full_match(t_unit_price, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_unit_price, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_unit_price, ',', '') AS DOUBLE) END AS unit_price, CASE WHEN regexp_full_match(t_total_value, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t_total_value, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t_total_value, ',', '') AS DOUBLE) END AS total_value,
   po_status, entered_at
   FROM po_t
 ),
@@ -60,7 +60,7 @@ po_monthly AS (
 ),
 stock_t AS (SELECT regexp_replace(CAST(sku_id AS VARCHAR), '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS sku_id, warehouse, regexp_replace(CAST(quantity_available AS VARCHAR), '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t FROM stock_onhand),
 stock AS (
-  SELECT sku_id, warehouse, COALESCE(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END, CAST(0 AS DOUBLE)) AS stock_qty
+  SELECT sku_id, warehouse, COALESCE(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END, CAST(0 AS DOUBLE)) AS stock_qty
   FROM stock_t WHERE sku_id IN (SELECT sku_id FROM active)
 ),
 recent AS (SELECT month FROM (SELECT DISTINCT month FROM sales_long) ORDER BY month DESC LIMIT 3),

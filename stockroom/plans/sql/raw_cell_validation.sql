@@ -23,5 +23,5 @@ rv_t AS (SELECT table_name, column_name, is_date, regexp_replace(CAST(v AS VARCH
 SELECT table_name, column_name, count(*) AS rows,
        count(*) FILTER (WHERE t IS NULL OR t = '') AS empty_cells,
        count(*) FILTER (WHERE NOT (t IS NULL OR t = '')
-                        AND (CASE WHEN is_date THEN CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN COALESCE(try_strptime(t, '%Y-%m-%d %H:%M:%S'), try_strptime(t, '%Y-%m-%d')) END IS NULL ELSE CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END IS NULL END)) AS bad_cells
+                        AND (CASE WHEN is_date THEN CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN COALESCE(try_strptime(t, '%Y-%m-%d %H:%M:%S'), try_strptime(t, '%Y-%m-%d')) END IS NULL ELSE CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(replace(t, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(t, ',', '') AS DOUBLE) END IS NULL END)) AS bad_cells
 FROM rv_t GROUP BY table_name, column_name
