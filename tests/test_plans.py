@@ -39,3 +39,12 @@ def test_cartesian_products_have_one_row_sides(spark, small_dir):
     for name in ("sales_performance", "scor_metrics", "executive_summary", "data_status"):
         plan = plan_text(getattr(reports, name)(spark, small_dir))
         assert "CartesianProduct" not in plan or "HashAggregate" in plan
+
+
+def test_po_lines_are_aggregated_before_their_shuffle(spark, small_dir):
+    # The per-SKU-month aggregate of PO lines runs a partial aggregation map-side, so
+    # a SKU holding a large share of lines never reaches a single reducer as raw rows.
+    plan = plan_text(reports.po_monthly(spark, small_dir))
+    assert "partial_sum" in plan
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert plan.index("partial_sum", exchange_at) > exchange_at
