@@ -272,3 +272,16 @@ def category_scope_counts(model: Model) -> DataFrame:
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.when(F.coalesce(F.col("rows"), F.lit(0)) > 0, F.col("qty_total")).alias("qty_total"),
     ).orderBy("category", "table_name")
+
+
+def supplier_summary(model: Model) -> DataFrame:
+    """Suppliers per (country, payment terms), with each pair's share of all suppliers."""
+    suppliers = model.suppliers
+    cols = [F.col(c).cast("string").alias(c) if c in suppliers.columns else F.lit(None).cast("string").alias(c)
+            for c in ("country", "payment_terms")]
+    per = suppliers.select(*cols).groupBy("country", "payment_terms").agg(F.count(F.lit(1)).alias("suppliers"))
+    # Share over the aggregated pairs (a handful of rows), not over suppliers.
+    total = F.sum("suppliers").over(Window.partitionBy(F.lit(1)))
+    return per.select(
+        "country", "payment_terms", "suppliers", (F.col("suppliers") * F.lit(100.0) / total).alias("share_pct")
+    )

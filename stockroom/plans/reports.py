@@ -325,6 +325,11 @@ def perfect_order_rate_by_month(spark: SparkSession, source_dir: str) -> DataFra
     return scorecard.perfect_order_rate_by_month(model_of(spark, source_dir))
 
 
+def supplier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier base by country and payment terms."""
+    return scorecard.supplier_summary(model_of(spark, source_dir))
+
+
 def category_scope_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.category_scope_counts(model_of(spark, source_dir))
 
