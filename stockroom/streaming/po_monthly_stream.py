@@ -43,12 +43,21 @@ def start_po_monthly_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into ``table_dir``; returns the running query.
 
     ``active`` is a static frame of active SKU keys (``sku_id``).  With
-    ``available_now`` the query processes every file present and stops.
+    ``available_now`` the query processes every file present and stops.  The
+    aggregation state (one entry per SKU and month) is kept in RocksDB, off the
+    JVM heap, since it grows with the catalogue; the provider is recorded in the
+    checkpoint, so a restarted query must use the same setting.
     """
+    if rocksdb_state:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     lines = (
         spark.readStream.schema(EMPTY_SCHEMAS["po_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
