@@ -127,21 +127,12 @@ def scor_by_category(model: Model, inv: DataFrame | None = None, policy: Policy
 
 
 def executive_summary(model: Model, inv: DataFrame | None = None, policy: Policy = POLICY) -> DataFrame:
-    """One-row headline: scorecard, forecast accuracy, sales against forecast, inventory KPIs."""
+    """One-row headline: scorecard, forecast accuracy, sales against forecast, inventory KPIs.
+
+    Inventory is aggregated once: the same one-row aggregate gives the KPIs and the
+    total value the turnover divides by.
+    """
     inv = inv if inv is not None else invops.inventory_metrics(model, policy)
-    scor = scor_metrics(model, inv, policy).select(
-        F.coalesce(F.col("inventory_turnover"), F.lit(0.0)).alias("inventory_turnover"),
-        F.coalesce(F.col("perfect_order_fulfillment"), F.lit(0.0)).alias("perfect_order_rate"),
-    )
-    # max() over a zero-or-one-row result always yields exactly one row.
-    mape = fc.forecast_accuracy(fc.error_detail(model)).agg(F.max("overall_mape").alias("m"))
-    accuracy = mape.select(
-        F.when(F.col("m") > 0, F.lit(100.0) - F.col("m")).otherwise(F.lit(0.0)).alias("forecast_accuracy"),
-        F.coalesce(F.col("m"), F.lit(0.0)).alias("overall_mape"),
-    )
-    svf = salesops.sales_performance(model).agg(
-        F.coalesce(F.max("sales_vs_forecast"), F.lit(0.0)).alias("sales_vs_forecast")
-    )
     kpis = inv.agg(
         F.count(F.lit(1)).alias("_n"),
         *invops.inventory_overview_columns(),
@@ -152,13 +143,32 @@ def executive_summary(model: Model, inv: DataFrame | None = None, policy: Policy
             F.coalesce(F.sum("qty_to_order"), F.lit(0.0)) + F.coalesce(F.sum("qty_to_reduce"), F.lit(0.0))
         ).alias("units_to_adjust"),
     )
+    sold = model.sales.long().agg(F.sum("sales_qty").alias("_sold"))
+    price = model.product.agg(
+        (F.avg("unit_price") if "unit_price" in model.product.columns else F.lit(None).cast("double")).alias("_price")
+    )
+    orders = perfect_order_rate(model)
+    # max() over a zero-or-one-row result always yields exactly one row.
+    mape = fc.forecast_accuracy(fc.error_detail(model)).agg(F.max("overall_mape").alias("_mape"))
+    svf = salesops.sales_performance(model).agg(
+        F.coalesce(F.max("sales_vs_forecast"), F.lit(0.0)).alias("sales_vs_forecast")
+    )
+    one = kpis.crossJoin(sold).crossJoin(price).crossJoin(orders).crossJoin(mape).crossJoin(svf)
+    has_inv = F.col("_n") > 0
+    value = F.when(has_inv, F.col("total_inventory_value"))
     inv_cols = [
         "inventory_rows", "inventory_units", "replenish_rows", "replenish_units", "ideal_rows", "ideal_units",
         "high_stock_rows", "high_stock_units", "total_inventory_value", "avg_doi", "avg_cover",
         "units_to_adjust",
     ]
-    kpis = kpis.select(*[F.when(F.col("_n") > 0, F.col(c)).alias(c) for c in inv_cols])
-    return scor.crossJoin(accuracy).crossJoin(svf).crossJoin(kpis)
+    return one.select(
+        F.coalesce(_turnover(F.col("_sold"), F.col("_price"), value, policy), F.lit(0.0)).alias("inventory_turnover"),
+        F.coalesce(F.col("perfect_order_fulfillment"), F.lit(0.0)).alias("perfect_order_rate"),
+        F.when(F.col("_mape") > 0, F.lit(100.0) - F.col("_mape")).otherwise(F.lit(0.0)).alias("forecast_accuracy"),
+        F.coalesce(F.col("_mape"), F.lit(0.0)).alias("overall_mape"),
+        "sales_vs_forecast",
+        *[F.when(has_inv, F.col(c)).alias(c) for c in inv_cols],
+    )
 
 
 def data_status(model: Model) -> DataFrame:
