@@ -85,3 +85,15 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return updates.groupBy("sku_id", "order_month").agg(
         F.max_by("order_qty", "batch_id").alias("order_qty")
     )
+
+
+def publish_current(spark: SparkSession, table_dir: str, root: str, run_id: str | None = None) -> DataFrame:
+    """Publish the current monthly totals as one compact table (manifest committed last).
+
+    The stream's table grows by one folder per micro-batch; readers that want a
+    single snapshot read the published one (``read_published(spark, root,
+    "po_monthly")``) instead of resolving every batch.
+    """
+    from stockroom.plans.publish import publish
+
+    return publish(spark, root, [{"po_monthly": lambda: read_current(spark, table_dir)}], run_id)

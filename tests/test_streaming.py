@@ -9,7 +9,8 @@ from stockroom.functions.text import clean_key
 from stockroom.operators.forecast import po_monthly
 from stockroom.operators.cleaning import parse_purchase_orders
 from stockroom.sources.tabs import EMPTY_SCHEMAS, with_clean_headers
-from stockroom.streaming.po_monthly_stream import read_current, start_po_monthly_stream
+from stockroom.plans.publish import read_published
+from stockroom.streaming.po_monthly_stream import publish_current, read_current, start_po_monthly_stream
 
 # Made-up PO lines in the full raw layout; K9 is not an active SKU.
 FIRST = [
@@ -55,5 +56,8 @@ def test_stream_equals_batch_and_restarts_exactly_once(spark, tmp_path):
     assert got == {("K1", 3): 85.0, ("K1", 4): 180.0, ("K2", 3): 30.0}
     got_rows = [tuple(r) for r in read_current(spark, table).collect()]
     assert compare(got_rows, expected(FIRST + SECOND + LATE)) is None
+    publish_current(spark, table, str(tmp_path / "published"))
+    snapshot = [tuple(r) for r in read_published(spark, str(tmp_path / "published"), "po_monthly").collect()]
+    assert compare(snapshot, got_rows) is None
     assert with_clean_headers(lines_frame(spark, FIRST)).count() == 3
     assert PO[0][0] == "SKU ID"
