@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.rounding import guarded_ratio
 from stockroom.functions.text import month_start
 from stockroom.model import Model
 
@@ -245,23 +244,3 @@ def forecast_accuracy_by_period(detail: DataFrame, periods: DataFrame) -> DataFr
 def monthly_accuracy_trend(detail: DataFrame) -> DataFrame:
     return with_month_trend(monthly_accuracy(detail).select("month", "accuracy_pct"), "accuracy_pct", "previous_pct")
 
-
-__all__ = [
-    "error_detail",
-    "error_stats",
-    "forecast_accuracy",
-    "forecast_accuracy_by_category",
-    "forecast_accuracy_by_sku",
-    "forecast_error_detail",
-    "forecast_mape",
-    "guarded_ratio",
-    "monthly_accuracy",
-    "monthly_accuracy_trend",
-    "model_po_monthly",
-    "monthly_forecast_vs_po",
-    "po_monthly",
-    "sku_categories",
-    "tracking_signal",
-    "unmatched_forecast_orders",
-    "with_month_trend",
-]

@@ -1,16 +1,14 @@
 """Sales performance: the latest month against plan, monthly totals, top sellers, periods.
 
-Totals that need no SKU matching are computed from the wide tabs with one global
-aggregate (a column sum per month), and purchase-order lines are aggregated per
-SKU before they are restricted to in-scope SKUs.  Month selection (latest month,
-recent months, reporting periods) comes from the tab headers, so only the needed
-month columns are read.
+Totals that need no SKU matching are partial aggregates (per month, or one row), and
+purchase-order lines are aggregated per SKU before they are restricted to in-scope
+SKUs.  Month selection (latest month, recent months, reporting periods) comes from
+the tab headers, so only the needed month columns are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,10 +38,6 @@ def recent_sales_months(model: Model, policy: Policy = POLICY) -> DataFrame:
     return listed.crossJoin(exists_flag(model.sales.wide)).select("month", "rank").orderBy("rank")
 
 
-def latest_sales_month(model: Model) -> dt.date | None:
-    return model.sales.latest_month()
-
-
 def _po_lines_by_sku(model: Model, month: dt.date | None) -> DataFrame:
     """Per in-scope SKU: all lines, and lines / non-null ordered units in ``month``."""
     in_month = (
@@ -304,6 +298,3 @@ def top_sellers(model: Model, k: int = 10, n: int = 3) -> DataFrame:
         "rank", "sku_id", "sales_qty", "product_name", "brand"
     ).orderBy("rank", "product_name")
 
-
-def scoped_months(months: Sequence[dt.date], start: dt.date | None, end: dt.date | None) -> list[dt.date]:
-    return [m for m in months if (start is None or m >= start) and (end is None or m <= end)]
