@@ -9,6 +9,8 @@ detail table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,16 +195,19 @@ def forecast_accuracy_by_category(detail: DataFrame, product: DataFrame) -> Data
     return out.withColumn("accuracy_pct", F.lit(100.0) - F.col("mape"))
 
 
-def with_month_trend(monthly: DataFrame, value: str, previous: str) -> DataFrame:
+def with_month_trend(monthly: DataFrame, value: str, previous: str, by: Sequence[str] = ()) -> DataFrame:
     """Change against the previous *calendar* month's value, labelled up, down or neutral.
 
-    ``monthly`` has one row per month (already aggregated), so the single ordered
-    window runs over a few dozen rows, not over facts.
+    ``monthly`` has one row per month (per ``by`` group).  With ``by`` the window is
+    partitioned by the group keys, so each group is ordered on its own; without it
+    the single ordered window runs over the few dozen aggregated month rows.
     """
-    w = Window.partitionBy(F.lit(1)).orderBy("month")
+    keys = list(by)
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(1))).orderBy("month")
     prev_month = F.lag("month").over(w)
     prev_value = F.lag(value).over(w)
     out = monthly.select(
+        *keys,
         "month",
         value,
         F.when(prev_month == F.add_months(F.col("month"), -1), prev_value).alias(previous),
@@ -217,7 +222,7 @@ def with_month_trend(monthly: DataFrame, value: str, previous: str) -> DataFrame
         .when(F.col("change_pct") < 0, F.lit("down"))
         .otherwise(F.lit("neutral"))
     )
-    return out.withColumn("trend", trend).orderBy("month")
+    return out.withColumn("trend", trend).orderBy(*keys, "month")
 
 
 def forecast_accuracy_by_period(detail: DataFrame, periods: DataFrame) -> DataFrame:

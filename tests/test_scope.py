@@ -58,3 +58,17 @@ def test_filter_category(spark):
     skin = scope.filter_category(model, "Skin")
     assert {r["sku_id"] for r in skin.stock.collect()} == {"K2", "K3", "K4"}
     assert scope.filter_category(model, None) is model
+
+
+def test_trend_per_group(spark):
+    from stockroom.operators.forecast import with_month_trend
+
+    rows = [("A", dt.date(2025, 1, 1), 10.0), ("A", dt.date(2025, 2, 1), 15.0), ("A", dt.date(2025, 4, 1), 5.0),
+            ("B", dt.date(2025, 1, 1), 0.0), ("B", dt.date(2025, 2, 1), 4.0), ("B", dt.date(2025, 3, 1), 2.0)]
+    df = spark.createDataFrame(rows, "g string, month date, v double")
+    got = [(r["g"], r["month"].month, r["previous"], r["change_pct"], r["trend"])
+           for r in with_month_trend(df, "v", "previous", by=["g"]).collect()]
+    assert got == [
+        ("A", 1, None, None, "neutral"), ("A", 2, 10.0, 50.0, "up"), ("A", 4, None, None, "neutral"),
+        ("B", 1, None, None, "neutral"), ("B", 2, 0.0, None, "neutral"), ("B", 3, 4.0, -50.0, "down"),
+    ]
