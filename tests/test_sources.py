@@ -55,3 +55,21 @@ def test_tab_names_cover_the_workbook():
         "product_master", "sales_wide", "rofo_wide", "po_lines", "stock_onhand", "supplier_master"
     }
     assert PRODUCT[0][0] == "SKU ID"
+
+
+def test_json_folders_and_catalog_tables_read_alike(spark, tmp_path):
+    memory = raw_tabs(spark)
+    frames = {
+        "product_master": memory.product, "sales_wide": memory.sales, "rofo_wide": memory.forecast,
+        "po_lines": memory.po, "stock_onhand": memory.stock, "supplier_master": memory.suppliers,
+    }
+    for name, df in frames.items():
+        df.write.json(str(tmp_path / f"{name}.json"))
+        df.createOrReplaceTempView(name)
+    want = [tuple(r) for r in inv.inventory_metrics(build_model(memory)).collect()]
+    from_json = inv.inventory_metrics(build_model(read_tabs(spark, str(tmp_path), "json")))
+    from_tables = inv.inventory_metrics(build_model(read_tabs(spark, "", "table")))
+    assert compare([tuple(r) for r in from_json.collect()], want) is None
+    assert compare([tuple(r) for r in from_tables.collect()], want) is None
+    for name in frames:
+        spark.catalog.dropTempView(name)
