@@ -71,7 +71,18 @@ def model_po_monthly(model: Model) -> DataFrame:
 
 
 def error_detail(model: Model) -> DataFrame:
-    return forecast_error_detail(model.forecast.long(), model_po_monthly(model))
+    """forecast_error_detail of the model.
+
+    Only order months that the forecast tab has can match, so PO lines outside the
+    forecast's month range (known from its headers) are dropped before they are
+    aggregated; the result is unchanged and less data reaches the shuffle.
+    """
+    months = model.forecast.months()
+    lines = model.po_lines
+    if months:
+        order_month = month_start("order_date")
+        lines = lines.where((order_month >= F.lit(months[0])) & (order_month <= F.lit(months[-1])))
+    return forecast_error_detail(model.forecast.long(), model.restrict(po_monthly(lines)))
 
 
 def _tracking(sum_err: Column, sum_abs: Column) -> Column:
