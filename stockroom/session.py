@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans at run time: it turns
 # a join into a broadcast only when the side's measured size (after its shuffle
@@ -53,19 +53,30 @@ def build_session(
     return spark
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint location (``spark.checkpoint.dir``).
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run) a fresh temporary folder is
-    made and registered as the checkpoint location.
+    A session that runs in one process (master ``local[...]``) and names none gets a
+    fresh temporary folder.  On a cluster a missing setting is an error: each machine
+    would write to its own disk and later reads would miss rows.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="stockroom-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    path = base.rstrip("/")
-    for part in parts:
-        path = f"{path}/{part}"
-    return path
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under the cluster's shared checkpoint location (see ``checkpoint_root``)."""
+    return "/".join([checkpoint_root(spark), *parts])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, so lost executors cost no recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
