@@ -126,6 +126,6 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     if len(values) < width:
         return np.zeros(len(values), bool)
     low = window_min(values, width)
-    edge = np.zeros(width - 1, np.uint64)
+    edge = np.zeros(width - 1, values.dtype)
     highest = ~window_min(~np.concatenate((edge, low, edge)), width)
     return values == highest
