@@ -11,7 +11,7 @@ every document reaches its shard as one row per task.
 
 Odd rows: a null or empty text is one empty line, which is never dropped.  Rows are
 documents: a repeated ``doc_id`` counts again and is cleaned again.  Rows without a
-``doc_id`` count as documents too.  Other columns pass through unchanged.
+``doc_id`` count as documents too.  Other columns are ignored.
 """
 
 from __future__ import annotations

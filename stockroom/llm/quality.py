@@ -96,10 +96,10 @@ def fit_quality(examples: Examples, steps: int = STEPS) -> Model:
         random.normal(0, (2 * STEP * VECTOR) ** -0.5, (2 * STEP * VECTOR, FILTERS)).astype(np.float32),
         np.zeros(FILTERS, np.float32),
         np.zeros(FILTERS, np.float32),
-        np.array(np.log(share / (1 - share)), np.float32),
+        np.zeros((), np.float32),
     )
     if len(np.unique(y)) < 2:
-        return model
+        return model._replace(bias=np.float32(np.log(share / (1 - share))))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model]
     classes = [np.flatnonzero(y == c) for c in (0, 1)]
     for step in range(1, steps + 1):
@@ -114,7 +114,8 @@ def fit_quality(examples: Examples, steps: int = STEPS) -> Model:
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return model
+    # Even classes taught the network even odds; add those of the sample.
+    return model._replace(bias=model.bias + np.float32(np.log(share / (1 - share))))
 
 
 def gradients(model: Model, texts: list[bytes], y: np.ndarray) -> Model:

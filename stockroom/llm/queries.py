@@ -12,7 +12,10 @@ from stockroom.llm.decontaminate import find_contamination
 from stockroom.llm.exact_dedup import exact_groups
 from stockroom.llm.labels import training_rows, with_fold
 from stockroom.llm.line_dedup import drop_common_lines
+from stockroom.llm.near_dedup import near_duplicates
 from stockroom.llm.quality import fit_quality, score_quality
+from stockroom.llm.suffix_dedup import remove_repeats
+from stockroom.llm.token_counts import count_tokens
 from stockroom.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -62,3 +65,22 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = fit_quality(training_rows(docs, table(spark, folder, "labels"), "quality"))
     return with_fold(score_quality(docs, model), threshold=0.7)
+
+
+def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count of each document under a unigram model.
+
+    ``vocabulary`` is a SentencePiece model file; by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(table(spark, folder, "documents"), vocabulary)
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and whether it stays."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the strings of 400 bytes that occur more than once."""
+    return remove_repeats(table(spark, folder, "documents")).drop("spans", "kept")

@@ -24,8 +24,8 @@ from stockroom.llm.labels import Examples
 from stockroom.llm.wordhash import ALPHANUMERIC, mix, word_blocks
 
 BITS = 20
-EPOCHS = 4
-RATE, SMOOTHING, L1, L2 = 0.1, 1.0, 1.0, 1.0
+EPOCHS = 6
+RATE, SMOOTHING, L1, L2 = 0.1, 1.0, 4.0, 1.0
 
 
 class Model(NamedTuple):
@@ -52,7 +52,7 @@ def sigmoid(x):
 
 
 def fit_toxicity(examples: Examples, epochs: int = EPOCHS) -> Model:
-    """Fit the weights to a bounded set of labelled texts."""
+    """Fit the weights to a bounded set of labelled texts; both classes weigh the same."""
     y = examples.labels
     share = min(max(y.mean(), 1e-3), 1 - 1e-3) if len(y) else 0.5
     bias = float(np.log(share / (1 - share)))
@@ -64,7 +64,8 @@ def fit_toxicity(examples: Examples, epochs: int = EPOCHS) -> Model:
         cuts = np.searchsorted(pairs, np.arange(1, texts.stop - texts.start) << BITS)
         rows += np.split(pairs & ((1 << BITS) - 1), cuts)
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    bias_n = 0.0
+    bias, bias_n = 0.0, 0.0
+    weight = np.where(y == 1, 1 / (2 * share), 1 / (2 - 2 * share))
     random = np.random.default_rng(0)
 
     def weights(at):
@@ -76,7 +77,7 @@ def fit_toxicity(examples: Examples, epochs: int = EPOCHS) -> Model:
         for i in random.permutation(len(y)):
             at = rows[i]
             w = weights(at)
-            error = sigmoid(bias + w.sum()) - y[i]
+            error = weight[i] * (sigmoid(bias + w.sum()) - y[i])
             square = error * error
             root = np.sqrt(n[at])
             z[at] += error - (np.sqrt(n[at] + square) - root) / RATE * w
