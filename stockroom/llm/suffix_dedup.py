@@ -88,12 +88,13 @@ def repeated_anchors(found: DataFrame) -> DataFrame:
     the surroundings occur elsewhere as a whole, ``sent`` that this anchor takes part in
     the sort, where one of each kind does.
     """
-    often = found.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").select("mark")
+    # Aggregates are written before they are joined: only then can Spark split a join at a very common anchor.
+    often = checkpointed(found.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").select("mark"))
     repeated = checkpointed(found.join(often, "mark"))
     place = F.struct("row_id", "at")
     kinds = repeated.groupBy("mark", "around").agg(F.count("*").alias("n"), F.min(place).alias("first"))
     counts = kinds.groupBy("mark").agg(F.count("*").alias("kinds"))
-    return repeated.join(kinds.join(counts, "mark"), ["mark", "around"]).select(
+    return repeated.join(checkpointed(kinds.join(counts, "mark")), ["mark", "around"]).select(
         "row_id", "at", "mark", "kinds",
         (F.col("n") > 1).alias("whole"),
         ((F.col("kinds") > 1) & (place == F.col("first"))).alias("sent"),
@@ -116,7 +117,8 @@ def suffixes_at(rows: DataFrame, places: DataFrame) -> DataFrame:
         return out
 
     lists = places.groupBy("row_id").agg(F.collect_list(F.struct("at", "mark", "kinds")).alias("places"))
-    return map_batches(rows.join(lists, "row_id").select("row_id", "text", "places"), work,
+    # With ``doc_id`` these are the columns that the result is made from, so texts are shuffled once for both.
+    return map_batches(rows.join(lists, "row_id").select("row_id", "doc_id", "text", "places"), work,
                        "row_id long, at int, mark long, kinds long, before binary, after binary")
 
 
