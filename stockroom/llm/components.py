@@ -9,7 +9,8 @@ from stockroom.session import checkpointed
 
 
 def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("u").agg(F.min("v").alias("low"))
+    """Written out before it is joined, so that Spark can split the join at a node with very many neighbours."""
+    return checkpointed(pairs.groupBy("u").agg(F.min("v").alias("low")))
 
 
 def _state(pairs: DataFrame) -> tuple:
