@@ -31,7 +31,7 @@ from stockroom.llm.arrow import map_batches
 
 NONE = np.iinfo(np.int64).max
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0"  # among the first 256 characters
-REMEMBERED = 800_000  # words whose tokens a worker keeps before it starts afresh
+REMEMBERED = 300_000  # words whose tokens a worker keeps before it starts afresh
 GROUP_CELLS = 1 << 16  # symbols merged together at once
 
 
@@ -223,7 +223,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         parts, starts, first, size, at = [], [np.zeros(1, np.int64)], 0, 0, 0
         for i, text in enumerate(texts):
             size += len(text)
-            if size > 1 << 21 or i == len(texts) - 1:
+            if size > 1 << 20 or i == len(texts) - 1:
                 ids, begins = encoder.encode(texts[first : i + 1])
                 parts.append(ids)
                 starts.append(begins[1:] + at)
@@ -245,7 +245,8 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def work(batch):
         name = tokens.value.__getitem__
+        # One document at a time: a whole batch of ids takes too much room as Python numbers.
         return {"doc_id": batch["doc_id"], "ids": batch["ids"],
-                "text": [" ".join(map(name, ids or ())) for ids in batch["ids"].to_pylist()]}
+                "text": [" ".join(map(name, ids.as_py() or ())) for ids in batch["ids"]]}
 
     return map_batches(encoded.select("doc_id", "ids"), work, "doc_id long, ids array<int>, text string")
