@@ -1,8 +1,7 @@
-"""Header handling for spreadsheet tabs: clean column names and month detection.
+"""Column names of spreadsheet tabs, and the months that headers and labels name.
 
-Headers are schema metadata, not data, so these helpers are plain Python run once
-per column while a plan is built.  The matching Column expression for month labels
-held in data (long-format input) is :func:`month_from_label`.
+The month rule is stated once, as the patterns below.  ``header_month`` applies it to
+headers while a plan is built, ``month_from_label`` to month labels held in data.
 """
 
 from __future__ import annotations
@@ -13,18 +12,22 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Three-letter English month names in calendar order; a header containing one of
-# them (any case) names a month, and the earliest calendar month found wins.
+# A label names the earliest calendar month whose short name occurs anywhere in it.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+NAMED_MONTHS = f"(?=({'|'.join(MONTH_NAMES)}))"
+# The first run of two to four digits is its year; two digits mean 20xx.
+YEAR = "([0-9]{2,4})"
+# Without a name, a whole date such as 2025-03-01 stands for its month.
+WHOLE_DATE = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\b"
+# The year of labels that have no digits, unless the caller knows better.
+DEFAULT_YEAR = 2025
 
-_YEAR_RUN = re.compile(r"([0-9]{2,4})")
+CLEANED = str.maketrans({" ": "_", "%": "percent", "(": None, ")": None})
 
 
 def normalize_header(name: str) -> str:
-    """Clean column name: trim, spaces to ``_``, ``%`` to ``Percent``, drop parentheses, lower-case."""
-    cleaned = name.strip().replace(" ", "_").replace("%", "Percent")
-    cleaned = cleaned.replace("(", "").replace(")", "")
-    return cleaned.lower()
+    """The column name for a header: ``Growth % (YoY)`` becomes ``growth_percent_yoy``."""
+    return name.strip().lower().translate(CLEANED)
 
 
 def clean_header_map(columns: list[str]) -> dict[str, str]:
@@ -40,46 +43,34 @@ def clean_header_map(columns: list[str]) -> dict[str, str]:
     return mapping
 
 
-def header_month(label: str, default_year: int | None = None) -> dt.date | None:
-    """Month named by a header such as ``jan_25``, ``March 2025`` or ``Dec-Jan_25``.
-
-    Returns the first day of the earliest calendar month whose name occurs in the
-    header, with the year taken from the first run of 2 to 4 digits (2-digit years
-    are 20xx).  With no digits the year is ``default_year`` (this year if None).
-    Returns None when no month name occurs.
-    """
-    text = " ".join(str(label).split()).lower()
-    for number, name in enumerate(MONTH_NAMES, start=1):
-        if name in text:
-            found = _YEAR_RUN.search(text)
-            if found:
-                digits = found.group(1)
-                year = 2000 + int(digits) if len(digits) == 2 else int(digits)
-            else:
-                year = default_year if default_year is not None else dt.date.today().year
-            if not 1 <= year <= 9999:
-                return None
-            return dt.date(year, number, 1)
-    return None
+def is_month_header(label: str) -> bool:
+    return re.search(NAMED_MONTHS, label.lower()) is not None
 
 
-def is_month_header(label: str) -> bool:
-    text = str(label).lower()
-    return any(name in text for name in MONTH_NAMES)
+def header_month(label: str, default_year: int | None = None) -> dt.date | None:
+    """First day of the month that a header names, such as ``jan_25`` or ``March 2025``; None if it names none."""
+    named = re.findall(NAMED_MONTHS, label.lower())
+    digits = re.search(YEAR, label)
+    try:
+        if not named:
+            whole = re.search(WHOLE_DATE, label)
+            return dt.date.fromisoformat(whole[1]).replace(day=1) if whole else None
+        year = int(("20" if len(digits[1]) == 2 else "") + digits[1]) if digits else default_year or DEFAULT_YEAR
+        return dt.date(year, 1 + min(map(MONTH_NAMES.index, named)), 1)
+    except ValueError:  # no such date
+        return None
 
 
 def month_from_label(label: Column | str, default_year: int | None = None) -> Column:
-    """Column version of :func:`header_month` for month labels stored as data."""
-    c = F.col(label) if isinstance(label, str) else label
-    low = F.lower(c)
-    month_no = F.lit(None).cast("int")
-    for number, name in reversed(list(enumerate(MONTH_NAMES, start=1))):
-        month_no = F.when(low.contains(name), F.lit(number)).otherwise(month_no)
-    digits = F.regexp_extract(c, r"([0-9]{2,4})", 1)
-    year_default = default_year if default_year is not None else dt.date.today().year
-    year = (
-        F.when(digits == "", F.lit(year_default))
-        .when(F.length(digits) == 2, F.lit(2000) + digits.cast("int"))
-        .otherwise(digits.cast("int"))
-    )
-    return F.try_make_timestamp_ntz(year, month_no, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    """First day of the month that each label names, as ``header_month`` has it."""
+    text = F.col(label) if isinstance(label, str) else label
+    names = F.array(*map(F.lit, MONTH_NAMES))
+    named = F.regexp_extract_all(F.lower(text), F.lit(NAMED_MONTHS), F.lit(1))
+    month = F.array_min(F.transform(named, lambda name: F.array_position(names, name))).cast("int")
+    digits = F.regexp_extract(text, YEAR, 1)
+    year = F.when(digits == "", F.lit(default_year or DEFAULT_YEAR)).otherwise(
+        F.nullif(F.when(F.length(digits) == 2, F.concat(F.lit("20"), digits)).otherwise(digits).cast("int"), F.lit(0)))
+    zero = F.lit(0)
+    first = F.try_make_timestamp_ntz(year, month, F.lit(1), zero, zero, zero).cast("date")
+    whole = F.try_to_date(F.nullif(F.regexp_extract(text, WHOLE_DATE, 1), F.lit("")), "yyyy-MM-dd")
+    return F.when(F.size(named) > 0, first).otherwise(F.trunc(whole, "month"))

@@ -91,26 +91,9 @@ def clean_product_master(product_raw: DataFrame) -> DataFrame:
     return product_raw.where(is_active_status()).select(*cols)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    PO lines are the largest tab and every cell is parsed; a tab stored as a few
-    row groups (or one unsplittable file) would otherwise be parsed by a few
-    tasks.  When the scan already has at least one split per core -- any large
-    table -- this returns ``df`` unchanged and adds no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_purchase_orders(po_raw: DataFrame) -> DataFrame:
     """PO lines with clean key, parsed dates and numbers; not yet restricted to active SKUs."""
     require_columns(po_raw, ["sku_id"], "po_lines")
-    po_raw = spread_narrow_scan(po_raw)
     typed = set(PO_DATE_COLUMNS) | set(PO_NUMERIC_COLUMNS)
     kept = [n for n in po_raw.columns if n in typed or n in ("sku_id", "po_number", "po_status", "entered_at")]
     # Trim each typed cell once in its own projection; the parsers below refer to

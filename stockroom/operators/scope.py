@@ -97,10 +97,11 @@ def _months_within(tab: MonthlyTab, start: dt.date | None, end: dt.date | None)
 def filter_period(model: Model, period: str = "all", as_of: dt.date | None = None) -> Model:
     """The model cut to a reporting period: sales and forecast months, and PO order months.
 
-    ``period`` is ``all``, ``ytd``, ``3``/``6``/``12`` or ``last_N_months``; the period
+    ``period`` is ``all`` or ``all_time``, ``ytd`` or ``year_to_date``, ``3``/``6``/``12`` or ``last_N_months``; the period
     ends with the month of ``as_of`` (default: the latest sales month).  Month cuts
     on the wide tabs drop columns, so the scans read only the period's months.
     """
+    period = {"all_time": "all", "year_to_date": "ytd"}.get(period, period)
     if period == "all":
         return model
     as_of = as_of or model.sales.latest_month()

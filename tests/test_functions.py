@@ -76,7 +76,7 @@ def test_normalize_header():
 
 
 LABELS = ["Jan_25", "March 2025", "Dec-Jan_25", "01-Jan-2025", "Sep", "junk", "Total", "nov_25", "Nov 25",
-          "total_2025", "sku_id", "old_material", "Market"]
+          "total_2025", "sku_id", "old_material", "Market", "2025-03-09", " 2025-12-01 00:00:00", "2025-13-01", "May 000"]
 
 
 def test_header_month():
@@ -84,7 +84,7 @@ def test_header_month():
     assert got == [
         dt.date(2025, 1, 1), dt.date(2025, 3, 1), dt.date(2025, 1, 1), dt.date(2001, 1, 1), dt.date(2024, 9, 1),
         dt.date(2024, 6, 1), None, dt.date(2025, 11, 1), dt.date(2025, 11, 1), None, None, None,
-        dt.date(2024, 3, 1),
+        dt.date(2024, 3, 1), dt.date(2025, 3, 1), dt.date(2025, 12, 1), None, None,
     ]
 
 

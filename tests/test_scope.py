@@ -72,3 +72,10 @@ def test_trend_per_group(spark):
         ("A", 1, None, None, "neutral"), ("A", 2, 10.0, 50.0, "up"), ("A", 4, None, None, "neutral"),
         ("B", 1, None, None, "neutral"), ("B", 2, 0.0, None, "neutral"), ("B", 3, 4.0, -50.0, "down"),
     ]
+
+
+def test_filter_period_takes_the_names_that_reports_use(spark):
+    model = build_model(raw_tabs(spark))
+    assert scope.filter_period(model, "all_time") is model
+    months = [[c.month for c in scope.filter_period(model, p).sales.columns] for p in ("ytd", "year_to_date")]
+    assert months[0] == months[1]
