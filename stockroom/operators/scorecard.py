@@ -295,3 +295,27 @@ def supplier_summary(model: Model) -> DataFrame:
     return per.select(
         "country", "payment_terms", "suppliers", (F.col("suppliers") * F.lit(100.0) / total).alias("share_pct")
     )
+
+
+def on_time_complete_orders(model: Model) -> DataFrame:
+    """Per order month, how many whole orders were closed, on time and complete, and the share that were all three.
+
+    An order passes a test if all its lines do; a missing date or quantity fails it.
+    Its month is that of its earliest order date.
+    """
+    tests = {
+        "closed": _closed(),
+        "on_time": F.to_date("actual_delivery_date") <= F.to_date("expected_delivery_date"),
+        "complete": F.col("received_qty") >= F.col("order_qty"),
+    }
+    orders = model.po.groupBy("po_number").agg(
+        F.min(month_start("order_date")).alias("order_month"),
+        *[F.bool_and(F.coalesce(test, F.lit(False))).alias(name) for name, test in tests.items()],
+    )
+    perfect = F.count_if(F.col("closed") & F.col("on_time") & F.col("complete"))
+    return orders.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.count_if(F.col(name)).alias(f"{name}_orders") for name in tests],
+        perfect.alias("perfect_orders"),
+        (F.lit(100.0) * perfect / F.count(F.lit(1))).alias("perfect_pct"),
+    )

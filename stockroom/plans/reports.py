@@ -332,3 +332,7 @@ def supplier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_scope_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.category_scope_counts(model_of(spark, source_dir))
 
+
+
+def on_time_complete_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecard.on_time_complete_orders(model_of(spark, source_dir))
