@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.headers import header_month, is_month_header
 from stockroom.functions.text import clean_key, number_from_text, parse_number, trimmed_text
-from stockroom.operators.cleaning import first_present, restrict_to_skus
+from stockroom.operators.cleaning import first_present, require_columns, restrict_to_skus
 
 SALES_ID_ALIASES = ("sku_id", "current_sku")
 FORECAST_ID_ALIASES = ("sku_id", "old_material", "current_sku")
@@ -135,27 +135,35 @@ def monthly_tab(
     id_aliases: Sequence[str],
     default_year: int | None = None,
     table: str = "monthly tab",
+    month_cols: Sequence[str] | None = None,
 ) -> MonthlyTab:
     """Build a :class:`MonthlyTab` from a raw wide tab.
 
     The id column is the first alias present as a column; it is trimmed, then the
-    rows are restricted to ``active`` SKUs *before* any melt.
+    rows are restricted to ``active`` SKUs *before* any melt.  ``month_cols`` names the
+    month columns; by default every header that holds a month's name is one, even ``market``.
     """
     id_col = first_present(raw, id_aliases)
     if id_col is None:
         raise ValueError(f"{table} has none of the id columns {list(id_aliases)}; has {raw.columns}")
-    month_cols = detect_month_columns([c for c in raw.columns if c != id_col], default_year)
-    wide = raw.select(
-        clean_key(id_col).alias("sku_id"), *[F.col(f"`{mc.column}`") for mc in month_cols]
-    )
+    if month_cols is not None:
+        require_columns(raw, month_cols, table)
+    months = detect_month_columns(month_cols if month_cols is not None else [c for c in raw.columns if c != id_col], default_year)
+    if month_cols is not None and len(months) < len(month_cols):
+        raise ValueError(f"{table}: not every one of {list(month_cols)} names a month")
+    wide = raw.select(clean_key(id_col).alias("sku_id"), *[F.col(f"`{mc.column}`") for mc in months])
     if active is not None:
         wide = restrict_to_skus(wide, active)
-    return MonthlyTab(wide, tuple(month_cols), value_name)
+    return MonthlyTab(wide, tuple(months), value_name)
 
 
-def sales_tab(raw: DataFrame, active: DataFrame | None, default_year: int | None = None) -> MonthlyTab:
-    return monthly_tab(raw, active, "sales_qty", SALES_ID_ALIASES, default_year, "sales_wide")
+def sales_tab(
+    raw: DataFrame, active: DataFrame | None, default_year: int | None = None, month_cols: Sequence[str] | None = None
+) -> MonthlyTab:
+    return monthly_tab(raw, active, "sales_qty", SALES_ID_ALIASES, default_year, "sales_wide", month_cols)
 
 
-def forecast_tab(raw: DataFrame, active: DataFrame | None, default_year: int | None = None) -> MonthlyTab:
-    return monthly_tab(raw, active, "forecast_qty", FORECAST_ID_ALIASES, default_year, "rofo_wide")
+def forecast_tab(
+    raw: DataFrame, active: DataFrame | None, default_year: int | None = None, month_cols: Sequence[str] | None = None
+) -> MonthlyTab:
+    return monthly_tab(raw, active, "forecast_qty", FORECAST_ID_ALIASES, default_year, "rofo_wide", month_cols)

@@ -17,6 +17,7 @@ from stockroom.functions.rounding import guarded_ratio
 from stockroom.functions.text import month_start
 from stockroom.model import POLICY, Model, Policy
 from stockroom.operators.forecast import with_month_trend
+from stockroom.operators.monthly import MonthlyTab
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -298,3 +299,16 @@ def top_sellers(model: Model, k: int = 10, n: int = 3) -> DataFrame:
         "rank", "sku_id", "sales_qty", "product_name", "brand"
     ).orderBy("rank", "product_name")
 
+
+def sales_revisions(old: MonthlyTab, new: MonthlyTab) -> DataFrame:
+    """Sales figures that edition ``new`` adds to, drops from or restates in edition ``old``.
+
+    A figure is a SKU's sum over its rows for one month.  Both editions are given
+    unrestricted, so inactive SKUs count as well.
+    """
+    absent = F.lit(None).cast("double")
+    sides = old.long().select("sku_id", "month", F.col("sales_qty").alias("old_qty"), absent.alias("new_qty")).unionByName(
+        new.long().select("sku_id", "month", absent.alias("old_qty"), F.col("sales_qty").alias("new_qty")))
+    figures = sides.groupBy("sku_id", "month").agg(F.sum("old_qty").alias("old_qty"), F.sum("new_qty").alias("new_qty"))
+    change = F.when(F.col("old_qty").isNull(), "added").when(F.col("new_qty").isNull(), "removed").otherwise("changed")
+    return figures.where(~F.col("old_qty").eqNullSafe(F.col("new_qty"))).withColumn("change", change)

@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.headers import is_month_header
 from stockroom.model import POLICY, Model, load_model
-from stockroom.operators import cleaning, forecast, inventory, quality, sales, scorecard
+from stockroom.operators import cleaning, forecast, inventory, planning, quality, sales, scorecard
 from stockroom.operators.inventory import HIGH, NEED
+from stockroom.operators.monthly import sales_tab
 from stockroom.sources.tabs import TAB_NAMES, read_tab, read_tabs
 
 
@@ -297,6 +299,27 @@ def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame
     return sales.monthly_sales_by_category(model_of(spark, source_dir))
 
 
+def sales_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales figures that the later edition of the sales tab adds, drops or restates."""
+    old, new = (read_tab(spark, source_dir, tab) for tab in ("sales_wide", "sales_wide_later"))
+    # The later edition has a column ``market``, which reads like a month.
+    months = [c for c in new.columns if c != "market" and is_month_header(c)]
+    return sales.sales_revisions(sales_tab(old, None), sales_tab(new, None, month_cols=months))
+
+
+# -- planning ------------------------------------------------------------------------
+
+
+def reorder_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stock level at which to reorder each SKU, and what is missing to it."""
+    return planning.reorder_points(model_of(spark, source_dir))
+
+
+def stock_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock of each SKU in the coming months, and when it runs short."""
+    return planning.stock_projection(model_of(spark, source_dir))
+
+
 # -- scorecard -----------------------------------------------------------------------
 
 
