@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.headers import is_month_header
 from stockroom.model import POLICY, Model, load_model
-from stockroom.operators import cleaning, forecast, inventory, planning, quality, sales, scorecard
+from stockroom.operators import cleaning, forecast, inventory, planning, prediction, quality, sales, scorecard
 from stockroom.operators.inventory import HIGH, NEED
 from stockroom.operators.monthly import sales_tab
 from stockroom.sources.tabs import TAB_NAMES, read_tab, read_tabs
@@ -320,6 +320,11 @@ def stock_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.stock_projection(model_of(spark, source_dir))
 
 
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted sales of each SKU in the latest months, beside actual and planned units, and in the coming ones."""
+    return prediction.sales_forecast(model_of(spark, source_dir))
+
+
 # -- scorecard -----------------------------------------------------------------------
 
 
