@@ -124,9 +124,9 @@ class Model:
             forecast=self.forecast.restrict(skus),
         )
 
-    def for_category(self, category: str) -> Model:
-        """The model of one product category (exact match on the category text)."""
-        return self.restrict_products(self.product.where(F.col("category") == F.lit(category)))
+    def for_category(self, category: str | None) -> Model:
+        """The model of one product category (exact match on the category text; None: products without one)."""
+        return self.restrict_products(self.product.where(F.col("category").eqNullSafe(F.lit(category))))
 
 
 def build_model(raw: RawTabs | TabReader, default_year: int | None = None) -> Model:

@@ -55,9 +55,7 @@ def forecast_error_detail(forecast_long: DataFrame, monthly_orders: DataFrame) -
         "order_qty",
         error.alias("forecast_error"),
         F.abs(error).alias("absolute_error"),
-        F.when(F.col("forecast_qty") > 0, F.abs(error) / F.col("forecast_qty") * F.lit(100.0))
-        .otherwise(F.lit(0.0))
-        .alias("ape"),
+        percentage_error(F.col("order_qty"), F.col("forecast_qty")).alias("ape"),
     )
 
 
@@ -139,32 +137,42 @@ def monthly_forecast_vs_po(detail: DataFrame) -> DataFrame:
     )
 
 
+def orders_beside_forecast(forecast_long: DataFrame, monthly_orders: DataFrame) -> DataFrame:
+    """Forecast rows and SKUs' order months in one table, each told what the other side has for its SKU and month.
+
+    ``month_orders`` holds the units ordered (null without orders) and ``month_plans`` counts
+    the forecast rows.  ``monthly_orders`` has one row per ``sku_id`` and ``month``, so a
+    window holds that row and the SKU's forecast rows only, and each table is read once.
+    """
+    same = Window.partitionBy("sku_id", "month")
+    both = monthly_orders.unionByName(forecast_long.select("sku_id", "month", "forecast_qty"), allowMissingColumns=True)
+    return both.withColumns({
+        "month_orders": F.sum("order_qty").over(same),
+        "month_plans": F.count("forecast_qty").over(same),
+    })
+
+
+def percentage_error(ordered: Column, planned: Column) -> Column:
+    """Absolute error in per cent of the forecast; 0 when the forecast is not positive, null without orders."""
+    return F.when(ordered.isNotNull() & planned.isNotNull(), F.when(
+        planned > 0, F.abs(ordered - planned) / planned * F.lit(100.0)).otherwise(F.lit(0.0)))
+
+
 def unmatched_forecast_orders(forecast_long: DataFrame, monthly_orders: DataFrame) -> DataFrame:
     """Per month, forecast rows with no orders and SKU order-months with no forecast."""
     orders = monthly_orders.select("sku_id", F.col("order_month").alias("month"), "order_qty")
-    fc = forecast_long.select("sku_id", "month", "forecast_qty")
-    forecast_only = fc.join(orders.select("sku_id", "month"), ["sku_id", "month"], "left_anti").select(
-        "month",
-        F.lit(1).alias("f_rows"),
-        F.col("forecast_qty").alias("f_qty"),
-        F.lit(0).alias("p_rows"),
-        F.lit(0.0).alias("p_qty"),
-    )
-    po_only = orders.join(fc.select("sku_id", "month"), ["sku_id", "month"], "left_anti").select(
-        "month",
-        F.lit(0).alias("f_rows"),
-        F.lit(0.0).alias("f_qty"),
-        F.lit(1).alias("p_rows"),
-        F.col("order_qty").alias("p_qty"),
-    )
+    rows = orders_beside_forecast(forecast_long, orders)
+    unordered = F.col("forecast_qty").isNotNull() & F.col("month_orders").isNull()
+    unplanned = F.col("order_qty").isNotNull() & (F.col("month_plans") == 0)
+    zero = F.lit(0.0)
     return (
-        forecast_only.unionByName(po_only)
+        rows.where(unordered | unplanned)
         .groupBy("month")
         .agg(
-            F.sum("f_rows").cast("bigint").alias("forecast_only_rows"),
-            F.sum("f_qty").alias("forecast_only_qty"),
-            F.sum("p_rows").cast("bigint").alias("po_only_rows"),
-            F.sum("p_qty").alias("po_only_qty"),
+            F.count("forecast_qty").alias("forecast_only_rows"),
+            F.coalesce(F.sum("forecast_qty"), zero).alias("forecast_only_qty"),
+            F.count("order_qty").alias("po_only_rows"),
+            F.coalesce(F.sum("order_qty"), zero).alias("po_only_qty"),
         )
         .orderBy("month")
     )
@@ -236,19 +244,25 @@ def with_month_trend(monthly: DataFrame, value: str, previous: str, by: Sequence
     return out.withColumn("trend", trend).orderBy(*keys, "month")
 
 
+ALL_TIME = "all_time"
+
+
+def in_period(month: Column) -> Column:
+    """Join condition of a month against a period row; only ``all_time`` has no bounds."""
+    return (F.col("period") == F.lit(ALL_TIME)) | ((month >= F.col("start_month")) & (month <= F.col("end_month")))
+
+
 def forecast_accuracy_by_period(detail: DataFrame, periods: DataFrame) -> DataFrame:
     """Matched rows, MAPE and bias per reporting period.
 
-    ``periods`` has ``(period, start_month, end_month)``; null bounds mean no bound.
+    ``periods`` has ``(period, start_month, end_month)``.
     The detail is first reduced to one row per month (count and sums), so only
     those few rows meet the period rows.
     """
     per_month = detail.groupBy("month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("ape").alias("sum_ape"), F.sum("forecast_error").alias("sum_err")
     )
-    bounded = F.col("start_month").isNotNull()
-    in_period = (~bounded) | ((F.col("month") >= F.col("start_month")) & (F.col("month") <= F.col("end_month")))
-    joined = periods.join(F.broadcast(per_month), in_period, "left")
+    joined = periods.join(F.broadcast(per_month), in_period(F.col("month")), "left")
     out = joined.groupBy("period", "start_month", "end_month").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("matched_rows"),
         (F.sum("sum_ape") / F.sum("n")).alias("overall_mape"),

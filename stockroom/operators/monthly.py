@@ -64,6 +64,11 @@ class MonthlyTab:
         """The ``n`` latest distinct months (all of them if there are fewer)."""
         return self.months()[-n:] if n > 0 else []
 
+    def only(self, months: Iterable[dt.date]) -> MonthlyTab:
+        """The tab without the columns of other months."""
+        wanted = set(months)
+        return replace(self, columns=tuple(mc for mc in self.columns if mc.month in wanted))
+
     def restrict(self, skus: DataFrame) -> MonthlyTab:
         return replace(self, wide=restrict_to_skus(self.wide, skus))
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.rounding import guarded_ratio
 from stockroom.functions.text import month_start
 from stockroom.model import POLICY, Model, Policy
-from stockroom.operators.forecast import with_month_trend
+from stockroom.operators.forecast import ALL_TIME, in_period, with_month_trend
 from stockroom.operators.monthly import MonthlyTab
 
 
@@ -118,7 +118,8 @@ def latest_month_by_sku(model: Model) -> DataFrame:
     per_sku = sales.unionByName(forecast).unionByName(po).groupBy("sku_id").agg(
         F.sum("s").alias("sales_qty"), F.sum("f").alias("forecast_qty"), F.sum("p").alias("po_qty")
     )
-    return per_sku.select(
+    # Without any sales row there is no latest month.
+    return per_sku.crossJoin(exists_flag(model.sales.wide)).select(
         "sku_id",
         F.lit(latest).alias("month"),
         "sales_qty",
@@ -199,7 +200,7 @@ def monthly_plan_vs_actual(model: Model) -> DataFrame:
     ).orderBy("month")
 
 
-PERIODS = ("last_3_months", "last_6_months", "last_12_months", "year_to_date", "all_time")
+PERIODS = ("last_3_months", "last_6_months", "last_12_months", "year_to_date", ALL_TIME)
 
 
 def period_bounds(latest: dt.date | None) -> list[tuple[str, dt.date | None, dt.date | None]]:
@@ -216,7 +217,7 @@ def period_bounds(latest: dt.date | None) -> list[tuple[str, dt.date | None, dt.
         ("last_6_months", back(5), latest),
         ("last_12_months", back(11), latest),
         ("year_to_date", dt.date(latest.year, 1, 1), latest),
-        ("all_time", None, None),
+        (ALL_TIME, None, None),
     ]
 
 
@@ -224,10 +225,18 @@ def periods_frame(spark: SparkSession, latest: dt.date | None) -> DataFrame:
     return spark.createDataFrame(period_bounds(latest), "period string, start_month date, end_month date")
 
 
-def in_period(month: Column) -> Column:
-    """Join condition of a month against a period row (all_time has no bounds)."""
-    bounded = F.col("start_month").isNotNull()
-    return (~bounded) | ((month >= F.col("start_month")) & (month <= F.col("end_month")))
+def model_periods(model: Model, as_of: dt.date | str | None = None) -> DataFrame:
+    """The reporting periods ending at ``as_of``, by default at the latest sales month.
+
+    Without any sales row there is no such month, and every period but ``all_time`` is empty.
+    """
+    periods = periods_frame(model.product.sparkSession, _as_of_month(model, as_of))
+    if as_of is not None:
+        return periods
+    # One row, whether or not there are sales.
+    sold = exists_flag(model.sales.wide).agg((F.count("one") > 0).alias("sold"))
+    return periods.crossJoin(F.broadcast(sold)).select(
+        "period", *[F.when(F.col("sold"), F.col(c)).alias(c) for c in ("start_month", "end_month")])
 
 
 def _as_of_month(model: Model, as_of: dt.date | str | None) -> dt.date | None:
@@ -240,9 +249,7 @@ def _as_of_month(model: Model, as_of: dt.date | str | None) -> dt.date | None:
 
 def period_scope_totals(model: Model, as_of: dt.date | str | None = None) -> DataFrame:
     """Units sold, forecast and ordered (and row counts) in each reporting period."""
-    spark = model.product.sparkSession
-    latest = _as_of_month(model, as_of)
-    periods = periods_frame(spark, latest)
+    periods = model_periods(model, as_of)
 
     def part(df: DataFrame, which: str) -> DataFrame:
         return df.select(

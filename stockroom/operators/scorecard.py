@@ -8,9 +8,13 @@ in-scope SKUs, so the raw lines are scanned once and never shuffled whole.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.rounding import guarded_ratio
 from stockroom.functions.text import month_start
 from stockroom.model import POLICY, Model, Policy
 from stockroom.operators import forecast as fc
@@ -126,49 +130,128 @@ def scor_by_category(model: Model, inv: DataFrame | None = None, policy: Policy
     )
 
 
-def executive_summary(model: Model, inv: DataFrame | None = None, policy: Policy = POLICY) -> DataFrame:
-    """One-row headline: scorecard, forecast accuracy, sales against forecast, inventory KPIs.
+INVENTORY_FIGURES = (
+    "inventory_rows", "inventory_units", "replenish_rows", "replenish_units", "ideal_rows", "ideal_units",
+    "high_stock_rows", "high_stock_units", "total_inventory_value", "avg_doi", "avg_cover", "units_to_adjust",
+)
 
-    Inventory is aggregated once: the same one-row aggregate gives the KPIs and the
-    total value the turnover divides by.
-    """
-    inv = inv if inv is not None else invops.inventory_metrics(model, policy)
-    kpis = inv.agg(
-        F.count(F.lit(1)).alias("_n"),
+
+def _inventory_figures() -> list[F.Column]:
+    """Aggregates of inventory rows, named as in ``INVENTORY_FIGURES``."""
+    zero = F.lit(0.0)
+    return [
         *invops.inventory_overview_columns(),
         F.sum("stock_value").alias("total_inventory_value"),
         F.avg("doi").alias("avg_doi"),
         F.avg("cover_months").alias("avg_cover"),
-        (
-            F.coalesce(F.sum("qty_to_order"), F.lit(0.0)) + F.coalesce(F.sum("qty_to_reduce"), F.lit(0.0))
-        ).alias("units_to_adjust"),
-    )
-    sold = model.sales.long().agg(F.sum("sales_qty").alias("_sold"))
-    price = model.product.agg(
-        (F.avg("unit_price") if "unit_price" in model.product.columns else F.lit(None).cast("double")).alias("_price")
-    )
-    orders = perfect_order_rate(model)
-    # max() over a zero-or-one-row result always yields exactly one row.
-    mape = fc.forecast_accuracy(fc.error_detail(model)).agg(F.max("overall_mape").alias("_mape"))
-    svf = salesops.sales_performance(model).agg(
-        F.coalesce(F.max("sales_vs_forecast"), F.lit(0.0)).alias("sales_vs_forecast")
-    )
-    one = kpis.crossJoin(sold).crossJoin(price).crossJoin(orders).crossJoin(mape).crossJoin(svf)
-    has_inv = F.col("_n") > 0
-    value = F.when(has_inv, F.col("total_inventory_value"))
-    inv_cols = [
-        "inventory_rows", "inventory_units", "replenish_rows", "replenish_units", "ideal_rows", "ideal_units",
-        "high_stock_rows", "high_stock_units", "total_inventory_value", "avg_doi", "avg_cover",
-        "units_to_adjust",
+        (F.coalesce(F.sum("qty_to_order"), zero) + F.coalesce(F.sum("qty_to_reduce"), zero)).alias("units_to_adjust"),
     ]
-    return one.select(
-        F.coalesce(_turnover(F.col("_sold"), F.col("_price"), value, policy), F.lit(0.0)).alias("inventory_turnover"),
-        F.coalesce(F.col("perfect_order_fulfillment"), F.lit(0.0)).alias("perfect_order_rate"),
-        F.when(F.col("_mape") > 0, F.lit(100.0) - F.col("_mape")).otherwise(F.lit(0.0)).alias("forecast_accuracy"),
-        F.coalesce(F.col("_mape"), F.lit(0.0)).alias("overall_mape"),
-        "sales_vs_forecast",
-        *[F.when(has_inv, F.col(c)).alias(c) for c in inv_cols],
-    )
+
+
+def _mean_price(product: DataFrame) -> F.Column:
+    return (F.avg("unit_price") if "unit_price" in product.columns else F.lit(None).cast("double")).alias("mean_price")
+
+
+def _activity(model: Model) -> DataFrame:
+    """Sales rows, forecast rows and SKUs' order months in one table; each tab is read once."""
+    orders = model.restrict(model.po_lines.groupBy("sku_id", month_start("order_date").alias("month")).agg(
+        F.coalesce(F.sum("order_qty"), F.lit(0.0)).alias("order_qty"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(_closed()).alias("closed_lines"),
+    ))
+    planned = fc.orders_beside_forecast(model.forecast.long(), orders).withColumn(
+        "ape", fc.percentage_error(F.col("month_orders"), F.col("forecast_qty")))
+    return planned.unionByName(model.sales.long().select("sku_id", "month", "sales_qty"), allowMissingColumns=True)
+
+
+def _activity_sums(latest: dt.date | None) -> dict[str, F.Column]:
+    """Sums over ``_activity`` rows; parts of them can be added up."""
+    in_latest = F.col("month") == F.lit(latest).cast("date")
+    return {
+        "sold": F.sum("sales_qty"),
+        "sales_rows": F.count("sales_qty"),
+        "forecast_rows": F.count("forecast_qty"),
+        "latest_sold": F.sum(F.when(in_latest, F.col("sales_qty"))),
+        "latest_planned": F.sum(F.when(in_latest, F.col("forecast_qty"))),
+        "lines": F.sum("lines"),
+        "closed_lines": F.sum("closed_lines"),
+        "scored": F.count("ape"),
+        "ape": F.sum("ape"),
+    }
+
+
+def _summary_columns(policy: Policy) -> list[F.Column]:
+    """The executive summary from inventory figures, activity sums and the mean price; absent parts are null."""
+    zero = F.lit(0.0)
+    stocked = F.coalesce(F.col("inventory_rows"), F.lit(0)) > 0
+    value = F.when(stocked, F.col("total_inventory_value"))
+    mape = F.when(F.col("scored") > 0, F.col("ape") / F.col("scored"))
+    complete = (F.col("sales_rows") > 0) & (F.col("forecast_rows") > 0) & (F.col("lines") > 0)
+    return [
+        F.coalesce(_turnover(F.col("sold"), F.col("mean_price"), value, policy), zero).alias("inventory_turnover"),
+        F.when(F.col("lines") > 0, F.col("closed_lines") * F.lit(100.0) / F.col("lines")).otherwise(zero).alias("perfect_order_rate"),
+        F.when(mape > 0, F.lit(100.0) - mape).otherwise(zero).alias("forecast_accuracy"),
+        F.coalesce(mape, zero).alias("overall_mape"),
+        F.when(complete, guarded_ratio(F.coalesce("latest_sold", zero), F.col("latest_planned"), 100.0)).otherwise(zero).alias(
+            "sales_vs_forecast"),
+        *[F.when(stocked, F.col(c)).alias(c) for c in INVENTORY_FIGURES],
+    ]
+
+
+def executive_summary(model: Model, inv: DataFrame | None = None, policy: Policy = POLICY) -> DataFrame:
+    """One-row headline: scorecard, forecast accuracy, sales against forecast, inventory KPIs."""
+    inv = inv if inv is not None else invops.inventory_metrics(model, policy)
+    sums = [c.alias(name) for name, c in _activity_sums(model.sales.latest_month()).items()]
+    # Three one-row aggregates side by side.
+    one = inv.agg(*_inventory_figures()).crossJoin(_activity(model).agg(*sums)).crossJoin(model.product.agg(_mean_price(model.product)))
+    return one.select(*_summary_columns(policy))
+
+
+def dashboard_by_selection(model: Model, policy: Policy = POLICY) -> DataFrame:
+    """The executive summary for every reporting period, over all products and per category.
+
+    ``all_categories`` marks the rows over all products; their category is null, which is also
+    the category of products that have none.  A SKU under two categories counts in both.
+    Stock is not cut by period, but demand is: it comes from the latest sales months within
+    the period.  Each part is brought down to one row per selection and the parts are then
+    grouped, so no selection is computed on its own.
+    """
+    spark = model.product.sparkSession
+    latest = model.sales.latest_month()
+    periods = salesops.model_periods(model)
+    selection = ["all_categories", "category"]
+    everything = F.struct(F.lit(True).alias("all_categories"), F.lit(None).cast("string").alias("category"))
+    own = F.struct(F.lit(False).alias("all_categories"), F.col("category"))
+
+    def selected(df: DataFrame) -> DataFrame:
+        """Each product or inventory row once for all products and once for its category."""
+        return df.withColumn("selection", F.explode(F.array(everything, own))).withColumns(
+            {c: F.col(f"selection.{c}") for c in selection})
+
+    sums = _activity_sums(latest)
+    members = selected(fc.sku_categories(model.product)).select("sku_id", *selection).distinct()
+    monthly = _activity(model).join(members, "sku_id").groupBy(*selection, "month").agg(*[c.alias(n) for n, c in sums.items()])
+    # Five periods against one row per selection and month.
+    activity = monthly.join(F.broadcast(periods), fc.in_period(F.col("month"))).groupBy("period", *selection).agg(
+        *[F.sum(n).alias(n) for n in sums])
+
+    demand_months: dict[tuple, list[str]] = {}
+    for period, start, end in salesops.period_bounds(latest):
+        months = [m for m in model.sales.months() if start is None or start <= m <= end]
+        demand_months.setdefault(tuple(months[-policy.recent_months:]), []).append(period)
+    parts = [activity]
+    for months, names in demand_months.items():
+        inv = invops.inventory_metrics(model.replace(sales=model.sales.only(months)), policy)
+        figures = selected(inv).groupBy(*selection).agg(*_inventory_figures())
+        parts.append(figures.withColumn("period", F.explode(F.array(*map(F.lit, names)))))
+    prices = selected(model.product).groupBy(*selection).agg(_mean_price(model.product))
+    # All products are a selection even where there are none.
+    whole = spark.range(1).select(everything.alias("s")).select("s.*")
+    parts.append(prices.unionByName(whole, allowMissingColumns=True).crossJoin(F.broadcast(periods.select("period"))))
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    figures = [*sums, *INVENTORY_FIGURES, "mean_price"]
+    one = merged.groupBy("period", *selection).agg(*[F.max(c).alias(c) for c in figures])
+    return one.select("period", *selection, *_summary_columns(policy))
 
 
 def data_status(model: Model) -> DataFrame:

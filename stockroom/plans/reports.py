@@ -251,9 +251,7 @@ def forecast_accuracy_by_period(
 ) -> DataFrame:
     """MAPE and bias for the last 3, 6, 12 months, year to date and all time."""
     model = model_of(spark, source_dir)
-    return forecast.forecast_accuracy_by_period(
-        forecast.error_detail(model), sales.periods_frame(spark, sales._as_of_month(model, as_of))
-    )
+    return forecast.forecast_accuracy_by_period(forecast.error_detail(model), sales.model_periods(model, as_of))
 
 
 def monthly_accuracy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,6 +338,11 @@ def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.executive_summary(model_of(spark, source_dir))
 
 
+def dashboard_by_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The executive summary for every reporting period and product category."""
+    return scorecard.dashboard_by_selection(model_of(spark, source_dir))
+
+
 def data_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.data_status(model_of(spark, source_dir))
 

@@ -35,10 +35,25 @@ def test_demand_reads_only_recent_month_columns(spark, small_dir):
 
 
 def test_cartesian_products_have_one_row_sides(spark, small_dir):
-    # Cross joins only combine one-row aggregates (or the five reporting periods).
+    # Every join without a key has a side that is known to hold one row at most.
     for name in ("sales_performance", "scor_metrics", "executive_summary", "data_status"):
-        plan = plan_text(getattr(reports, name)(spark, small_dir))
-        assert "CartesianProduct" not in plan or "HashAggregate" in plan
+        todo = [getattr(reports, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan()]
+        crossed = 0
+        while todo:
+            node = todo.pop()
+            sides = [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Join" and node.condition().isEmpty():
+                crossed += 1
+                rows = [side.maxRows() for side in sides]
+                assert any(r.isDefined() and r.get() <= 1 for r in rows), name
+            todo += sides
+        assert crossed
+
+
+@pytest.mark.parametrize("name", ["executive_summary", "unmatched_forecast_orders", "dashboard_by_selection"])
+def test_order_lines_are_read_once(spark, small_dir, name):
+    plan = plan_text(getattr(reports, name)(spark, small_dir))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "order_date#" in line]) == 1
 
 
 def test_po_lines_are_aggregated_before_their_shuffle(spark, small_dir):
