@@ -2,17 +2,19 @@
 
 Lines arrive as files in a landing folder (in order of entry).  Each micro-batch
 is cleaned exactly like the batch table (trimmed key, strict date and number
-parsing), restricted to active SKUs with a stream-static semi join, and folded
-into a running sum per ``(sku_id, order_month)``.  The aggregation keeps state for
-every month with no watermark: a line keyed in months after its order date still
-lands in its order month.  State is bounded by SKUs x months, not by lines.
+parsing) and folded into a running sum per ``(sku_id, order_month)``.  Every SKU is
+summed, active or not, and readers restrict the result: a SKU that is activated later
+has its earlier lines.  The aggregation keeps state for every month with no watermark: a
+line keyed in months after its order date still lands in its order month.  State is
+bounded by SKUs x months, not by lines.
 
 Exactly-once output: in update mode each micro-batch carries the new running
 totals of the groups it touched; ``foreachBatch`` writes them to
-``<table>/batch_id=<id>`` with overwrite, so a batch replayed after a restart
-rewrites the same folder instead of appending twice.  The current table is, per
-key, the row of the highest batch id (:func:`read_current`).  The checkpoint
-folder records offsets and state, so a restart neither loses nor doubles a line.
+``<table>/batch_id=<id>/whole=0`` with overwrite, so a batch replayed after a restart
+rewrites the same folder instead of appending twice.  Every ``COMPACT_EVERY``-th batch
+also writes the totals of all groups (``whole=1``), so readers need that folder and the
+few after it (:func:`read_current`).  The checkpoint folder records offsets and state, so
+a restart neither loses nor doubles a line.
 """
 
 from __future__ import annotations
@@ -23,32 +25,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions.text import month_start
 from stockroom.operators.cleaning import parse_purchase_orders
+from stockroom.plans.publish import publish
 from stockroom.sources.tabs import EMPTY_SCHEMAS
 
 
-def monthly_order_updates(lines: DataFrame, active: DataFrame) -> DataFrame:
-    """Streaming aggregate of ordered units per (sku_id, order_month) over active, dated lines."""
-    parsed = parse_purchase_orders(lines)
-    dated = parsed.where(F.col("order_date").isNotNull()).join(active, "sku_id", "left_semi")
+COMPACT_EVERY = 20
+
+
+def monthly_order_updates(lines: DataFrame) -> DataFrame:
+    """Streaming aggregate of ordered units per (sku_id, order_month) over dated lines of all SKUs."""
+    dated = parse_purchase_orders(lines).where(F.col("order_date").isNotNull())
     return dated.groupBy("sku_id", month_start("order_date").alias("order_month")).agg(
         F.coalesce(F.sum("order_qty"), F.lit(0.0)).alias("order_qty")
     )
 
 
+def _latest_totals(spark: SparkSession, table_dir: str, compacting: int | None = None) -> DataFrame:
+    """Per key, the value of the latest batch, read from the last whole batch on.
+
+    The batch that is ``compacting`` does not yet count as whole: a stopped attempt may have left a part.
+    """
+    updates = spark.read.parquet(table_dir)
+    if compacting is not None:
+        updates = updates.where((F.col("batch_id") < compacting) | ((F.col("batch_id") == compacting) & (F.col("whole") == 0)))
+    whole = updates.where("whole = 1").agg(F.max("batch_id")).first()[0]
+    if whole is not None:
+        updates = updates.where(F.col("batch_id") >= whole)
+    return updates.groupBy("sku_id", "order_month").agg(F.max_by("order_qty", "batch_id").alias("order_qty"))
+
+
 def start_po_monthly_stream(
     spark: SparkSession,
     landing_dir: str,
-    active: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
     rocksdb_state: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into ``table_dir``; returns the running query.
 
-    ``active`` is a static frame of active SKU keys (``sku_id``).  With
-    ``available_now`` the query processes every file present and stops.  The
+    With ``available_now`` the query processes every file present and stops.  The
     aggregation state (one entry per SKU and month) is kept in RocksDB, off the
     JVM heap, since it grows with the catalogue; the provider is recorded in the
     checkpoint, so a restarted query must use the same setting.
@@ -63,12 +81,14 @@ def start_po_monthly_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    updates = monthly_order_updates(lines, active.select("sku_id"))
+    updates = monthly_order_updates(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-        )
+        folder = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(f"{folder}/whole=0")
+        if batch_id > 0 and batch_id % compact_every == 0:
+            totals = _latest_totals(batch.sparkSession, table_dir, batch_id)
+            totals.write.mode("overwrite").parquet(f"{folder}/whole=1")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -79,21 +99,14 @@ def start_po_monthly_stream(
     return writer.start()
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current monthly totals: per key, the value written by the latest batch."""
-    updates = spark.read.parquet(table_dir)
-    return updates.groupBy("sku_id", "order_month").agg(
-        F.max_by("order_qty", "batch_id").alias("order_qty")
-    )
+def read_current(spark: SparkSession, table_dir: str, active: DataFrame) -> DataFrame:
+    """Current monthly totals of the SKUs in ``active`` (a frame of ``sku_id`` keys)."""
+    return _latest_totals(spark, table_dir).join(active.select("sku_id"), "sku_id", "left_semi")
 
 
-def publish_current(spark: SparkSession, table_dir: str, root: str, run_id: str | None = None) -> DataFrame:
-    """Publish the current monthly totals as one compact table (manifest committed last).
+def publish_current(spark: SparkSession, table_dir: str, active: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+    """Publish the current monthly totals as one table of its own (manifest committed last).
 
-    The stream's table grows by one folder per micro-batch; readers that want a
-    single snapshot read the published one (``read_published(spark, root,
-    "po_monthly")``) instead of resolving every batch.
+    Readers that want a single snapshot read it with ``read_published(spark, root, "po_monthly")``.
     """
-    from stockroom.plans.publish import publish
-
-    return publish(spark, root, [{"po_monthly": lambda: read_current(spark, table_dir)}], run_id)
+    return publish(spark, root, [{"po_monthly": lambda: read_current(spark, table_dir, active)}], run_id)
