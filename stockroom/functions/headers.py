@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A label names the earliest calendar month whose short name occurs anywhere in it.
@@ -43,6 +43,11 @@ def clean_header_map(columns: list[str]) -> dict[str, str]:
     return mapping
 
 
+def typed_headers(df: DataFrame) -> dict[str, str]:
+    """Each column's header as it was typed in the tab."""
+    return {field.name: field.metadata.get("header", field.name) for field in df.schema}
+
+
 def is_month_header(label: str) -> bool:
     return re.search(NAMED_MONTHS, label.lower()) is not None
 

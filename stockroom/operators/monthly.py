@@ -9,13 +9,13 @@ melt and read just those columns -- the Parquet scan then reads only those colum
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.headers import header_month, is_month_header
+from stockroom.functions.headers import header_month, is_month_header, typed_headers
 from stockroom.functions.text import clean_key, number_from_text, parse_number, trimmed_text
 from stockroom.operators.cleaning import first_present, require_columns, restrict_to_skus
 
@@ -27,16 +27,22 @@ FORECAST_ID_ALIASES = ("sku_id", "old_material", "current_sku")
 class MonthColumn:
     column: str
     month: dt.date
+    label: str  # the header as typed
 
 
-def detect_month_columns(columns: Iterable[str], default_year: int | None = None) -> list[MonthColumn]:
-    """Headers that name a month (any header containing jan..dec, any case), with their month."""
+def detect_month_columns(
+    columns: Iterable[str], default_year: int | None = None, typed: Mapping[str, str] | None = None
+) -> list[MonthColumn]:
+    """Headers that name a month (any header containing jan..dec, any case), with their month.
+
+    ``typed`` gives the headers as typed, where they were cleaned since.
+    """
     found = []
     for name in columns:
         if is_month_header(name):
             month = header_month(name, default_year)
             if month is not None:
-                found.append(MonthColumn(name, month))
+                found.append(MonthColumn(name, month, (typed or {}).get(name, name)))
     return found
 
 
@@ -118,15 +124,17 @@ class MonthlyTab:
             )
         cells = [
             F.struct(
-                F.lit(mc.month).alias("month"), F.col(f"`{mc.column}`").cast("string").alias("text")
+                F.lit(mc.month).alias("month"), F.lit(mc.label).alias("label"),
+                F.col(f"`{mc.column}`").cast("string").alias("text"),
             ).alias(mc.column)
             for mc in cols
         ]
         melted = self.wide.select("sku_id", *cells).unpivot(
-            ["sku_id"], [mc.column for mc in cols], "month_label", "cell"
+            ["sku_id"], [mc.column for mc in cols], "column", "cell"
         )
         trimmed = melted.select(
-            "sku_id", "month_label", F.col("cell.month").alias("month"), trimmed_text("cell.text").alias("t")
+            "sku_id", F.col("cell.label").alias("month_label"), F.col("cell.month").alias("month"),
+            trimmed_text("cell.text").alias("t"),
         )
         return trimmed.select(
             "sku_id", "month_label", "month", F.coalesce(number_from_text(F.col("t")), F.lit(0.0)).alias(value)
@@ -153,7 +161,8 @@ def monthly_tab(
         raise ValueError(f"{table} has none of the id columns {list(id_aliases)}; has {raw.columns}")
     if month_cols is not None:
         require_columns(raw, month_cols, table)
-    months = detect_month_columns(month_cols if month_cols is not None else [c for c in raw.columns if c != id_col], default_year)
+    named = month_cols if month_cols is not None else [c for c in raw.columns if c != id_col]
+    months = detect_month_columns(named, default_year, typed_headers(raw))
     if month_cols is not None and len(months) < len(month_cols):
         raise ValueError(f"{table}: not every one of {list(month_cols)} names a month")
     wide = raw.select(clean_key(id_col).alias("sku_id"), *[F.col(f"`{mc.column}`") for mc in months])

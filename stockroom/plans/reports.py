@@ -62,9 +62,7 @@ def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_columns(spark: SparkSession, source_dir: str, default_year: int | None = None) -> DataFrame:
-    tabs = ("sales_wide", "rofo_wide")
-    headers = {t: read_tab(spark, source_dir, t).columns for t in tabs}
-    return quality.month_columns(spark, headers, default_year)
+    return quality.month_columns(spark, _raw_headers(spark, source_dir, ("sales_wide", "rofo_wide")), default_year)
 
 
 def raw_cell_validation(spark: SparkSession, source_dir: str) -> DataFrame:

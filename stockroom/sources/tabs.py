@@ -60,11 +60,11 @@ _EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json", "orc": "orc"}
 
 
 def with_clean_headers(df: DataFrame) -> DataFrame:
-    """Rename every column to its clean header; fails if two headers collide."""
+    """Rename every column to its clean header, keeping the one typed as metadata; fails if two headers collide."""
     mapping = clean_header_map(df.columns)
     if all(raw == clean for raw, clean in mapping.items()):
         return df
-    return df.toDF(*[mapping[c] for c in df.columns])
+    return df.select(*[df[f"`{raw}`"].alias(clean, metadata={"header": raw}) for raw, clean in mapping.items()])
 
 
 def read_table(spark: SparkSession, source: str, fmt: str = "parquet", clean_headers: bool = True) -> DataFrame:

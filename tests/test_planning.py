@@ -71,3 +71,8 @@ def test_named_month_columns_must_be_months(spark):
         sales_tab(tab, None, month_cols=["jan_25", "total"])
     with pytest.raises(ValueError):
         sales_tab(tab, None, month_cols=["feb_25"])
+
+
+def test_month_label_is_the_header_as_typed(model):
+    assert {(r.month_label, r.month) for r in model.sales.long().collect()} == {
+        (f"{name} 25", dt.date(2025, m, 1)) for m, name in ((2, "Feb"), (3, "Mar"), (4, "Apr"))}
