@@ -81,8 +81,15 @@ def scor_metrics(model: Model, inv: DataFrame | None = None, policy: Policy = PO
 
 
 def product_categories(model: Model) -> DataFrame:
-    """Distinct non-null categories of the product rows (the empty string is a category)."""
-    return model.product.select("category").where(F.col("category").isNotNull()).distinct()
+    """Distinct categories of the product rows; null and the empty string are categories too."""
+    return model.product.select("category").distinct()
+
+
+def _beside(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Left join on ``keys``, where null equals null."""
+    named = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return left.join(named, same, "left").drop(*[f"_{k}" for k in keys])
 
 
 def scor_by_category(model: Model, inv: DataFrame | None = None, policy: Policy = POLICY) -> DataFrame:
@@ -111,13 +118,7 @@ def scor_by_category(model: Model, inv: DataFrame | None = None, policy: Policy
         .agg(F.sum("sales_qty").alias("sales_qty"))
     )
     price = model.product.groupBy("category").agg(F.avg("unit_price").alias("unit_price"))
-    out = (
-        product_categories(model)
-        .join(orders, "category", "left")
-        .join(value, "category", "left")
-        .join(sold, "category", "left")
-        .join(price, "category", "left")
-    )
+    out = reduce(lambda a, b: _beside(a, b, "category"), [orders, value, sold, price], product_categories(model))
     return out.select(
         "category",
         F.when(F.col("lines") > 0, F.col("closed") * F.lit(100.0) / F.col("lines")).alias(
@@ -358,7 +359,7 @@ def category_scope_counts(model: Model) -> DataFrame:
     tables = spark.createDataFrame([(t,) for t in TABLE_NAMES], "table_name string")
     # Every category against the five table names: categories x 5 rows, both small.
     grid = product_categories(model).crossJoin(F.broadcast(tables))
-    out = grid.join(counted, ["category", "table_name"], "left")
+    out = _beside(grid, counted, "category", "table_name")
     return out.select(
         "category",
         "table_name",

@@ -1,5 +1,5 @@
 -- category_scope_counts
-, cats AS (SELECT DISTINCT category FROM product WHERE category IS NOT NULL),
+, cats AS (SELECT DISTINCT category FROM product),
 pairs AS (SELECT DISTINCT sku_id, category FROM product),
 tabs AS (SELECT * FROM (VALUES ('product'), ('sales'), ('forecast'), ('po'), ('stock')) v(table_name)),
 counted AS (
@@ -10,5 +10,5 @@ counted AS (
   UNION ALL SELECT c.category, 'stock', count(*), sum(k.stock_qty) FROM stock k JOIN pairs c ON c.sku_id = k.sku_id GROUP BY c.category
 )
 SELECT g.category, t.table_name, COALESCE(x.rows, 0) AS rows, x.qty_total
-FROM cats g CROSS JOIN tabs t LEFT JOIN counted x ON x.category = g.category AND x.table_name = t.table_name
+FROM cats g CROSS JOIN tabs t LEFT JOIN counted x ON x.category IS NOT DISTINCT FROM g.category AND x.table_name = t.table_name
 ORDER BY 1, 2

@@ -1,5 +1,5 @@
 -- scor_by_category
-, cats AS (SELECT DISTINCT category FROM product WHERE category IS NOT NULL),
+, cats AS (SELECT DISTINCT category FROM product),
 pairs AS (SELECT DISTINCT sku_id, category FROM product),
 ord AS (
   SELECT c.category, count(*) AS lines, count(*) FILTER (WHERE o.po_status = 'Closed') AS closed
@@ -13,5 +13,5 @@ SELECT g.category,
        v.tiv AS total_inventory_value,
        CASE WHEN v.tiv IS NULL THEN CAST(NULL AS DOUBLE) WHEN v.tiv > 0 THEN s.q * p.up * CAST(0.7 AS DOUBLE) / v.tiv
             ELSE CAST(0 AS DOUBLE) END AS inventory_turnover
-FROM cats g LEFT JOIN ord o ON o.category = g.category LEFT JOIN val v ON v.category = g.category
-LEFT JOIN sold s ON s.category = g.category LEFT JOIN price p ON p.category = g.category
+FROM cats g LEFT JOIN ord o ON o.category IS NOT DISTINCT FROM g.category LEFT JOIN val v ON v.category IS NOT DISTINCT FROM g.category
+LEFT JOIN sold s ON s.category IS NOT DISTINCT FROM g.category LEFT JOIN price p ON p.category IS NOT DISTINCT FROM g.category
