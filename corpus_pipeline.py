@@ -24,6 +24,7 @@ from stockroom.llm.queries import table
 from stockroom.session import shared_dir
 
 QUALITY = 0.7  # documents that score less are rejected
+SIMILARITY = 80  # per cent of word sequences that near-duplicates have in common, at least
 
 
 def without(docs: DataFrame, judged: DataFrame, stays: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs), "kept")
+    return without(docs, near_duplicates(docs, similarity=SIMILARITY), "kept")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and whether it stays."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, folder, "documents"), similarity=85)
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,13 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
+def brute_force(texts: dict[int, str | None], percent: int = 85) -> dict[int, int]:
     sets = {i: shingles(t) for i, t in texts.items()}
     label = {i: i for i in texts}
     for i in texts:
         for j in texts:
             common = len(sets[i] & sets[j])
-            if i < j and common and 100 * common >= 85 * len(sets[i] | sets[j]):
+            if i < j and common and 100 * common >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = {k: low if v == high else v for k, v in label.items()}
     return label
@@ -57,6 +57,18 @@ def test_equals_brute_force(spark, tiles):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) and r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_lower_similarity(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 runs of five words
+    texts = {1: " ".join(words), 2: " ".join(words[:-18]), 3: " ".join(words[:-22])}  # 0.82 and 0.78 of the first
+    texts |= {i + 10: t for i, t in corpus().items()}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs.filter("doc_id <> 3"), similarity=80).collect()}
+    assert found == brute_force({i: t for i, t in texts.items() if i != 3}, 80) and found[2] == 1
+    assert {r.component_id for r in near_duplicates(docs.filter("doc_id in (1, 3)"), similarity=80).collect()} == {1, 3}
+    with pytest.raises(ValueError):
+        near_duplicates(docs, similarity=20)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "x y z"), (5, "x y z")], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(docs).collect())
