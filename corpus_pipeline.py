@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.bpe import encode_texts
 from stockroom.llm.decontaminate import find_contamination
 from stockroom.llm.exact_dedup import exact_groups
-from stockroom.llm.labels import training_rows
+from stockroom.llm.labels import label_share, training_rows
 from stockroom.llm.near_dedup import near_duplicates
 from stockroom.llm.quality import fit_quality, score_quality
 from stockroom.llm.queries import table
@@ -35,7 +35,8 @@ def without(docs: DataFrame, judged: DataFrame, stays: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    model = fit_quality(training_rows(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), "quality"))
+    labels = table(spark, sf_dir, "labels")
+    model = fit_quality(training_rows(table(spark, sf_dir, "documents"), labels, "quality"), share=label_share(labels, "quality"))
     return without(docs, score_quality(docs, model), f"score >= {QUALITY}")
 
 

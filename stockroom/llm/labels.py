@@ -22,13 +22,23 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of all labelled documents outside the held-out fold."""
+    return labels.select("doc_id", F.col(label).cast("int").alias("label")).filter(~held_out() & F.col("label").isin(0, 1))
+
+
+def label_share(labels: DataFrame, label: str) -> float | None:
+    """The share of 1 among all labels outside the held-out fold, however many there are; None without any."""
+    return known_labels(labels, label).agg(F.avg("label")).first()[0]
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, sample: int = SAMPLE) -> Examples:
     """A bounded sample of labelled texts outside the held-out fold.
 
     At most ``sample`` documents of each class are taken, those with the smallest hash
     of the id, so the same tables give the same model.  Rows without a label are left out.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter(~held_out() & F.col("label").isin(0, 1))
+    known = known_labels(labels, label)
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = known.filter("label = 0").orderBy(*order).limit(sample).unionByName(
         known.filter("label = 1").orderBy(*order).limit(sample))

@@ -86,11 +86,17 @@ def predict(model: Model, texts: list[bytes]) -> np.ndarray:
     return out
 
 
-def fit_quality(examples: Examples, steps: int = STEPS) -> Model:
-    """Fit the network to a bounded set of labelled texts with Adam; classes are drawn evenly."""
+def fit_quality(examples: Examples, steps: int = STEPS, share: float | None = None) -> Model:
+    """Fit the network to a bounded set of labelled texts with Adam; classes are drawn evenly.
+
+    ``share`` is that of good texts among all labelled ones.  A bounded sample can have
+    another share, which is used only where none is given.
+    """
     random = np.random.default_rng(0)
     y = examples.labels
-    share = min(max(y.mean(), 1e-3), 1 - 1e-3) if len(y) else 0.5
+    if share is None:
+        share = y.mean() if len(y) else 0.5
+    share = min(max(share, 1e-3), 1 - 1e-3)
     model = Model(
         random.normal(0, 0.5, (256, VECTOR)).astype(np.float32),
         random.normal(0, (2 * STEP * VECTOR) ** -0.5, (2 * STEP * VECTOR, FILTERS)).astype(np.float32),
@@ -114,7 +120,7 @@ def fit_quality(examples: Examples, steps: int = STEPS) -> Model:
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    # Even classes taught the network even odds; add those of the sample.
+    # Even classes taught the network even odds; add those of all labelled texts.
     return model._replace(bias=model.bias + np.float32(np.log(share / (1 - share))))
 
 

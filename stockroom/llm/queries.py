@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.bpe import decode_ids, encode_texts
 from stockroom.llm.decontaminate import find_contamination
 from stockroom.llm.exact_dedup import exact_groups
-from stockroom.llm.labels import training_rows, with_fold
+from stockroom.llm.labels import label_share, training_rows, with_fold
 from stockroom.llm.line_dedup import drop_common_lines
 from stockroom.llm.near_dedup import near_duplicates
 from stockroom.llm.quality import fit_quality, score_quality
@@ -62,8 +62,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, by a model fitted to the labelled documents outside the held-out fold."""
-    docs = table(spark, folder, "documents")
-    model = fit_quality(training_rows(docs, table(spark, folder, "labels"), "quality"))
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = fit_quality(training_rows(docs, labels, "quality"), share=label_share(labels, "quality"))
     return with_fold(score_quality(docs, model), threshold=0.7)
 
 

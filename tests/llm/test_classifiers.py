@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from stockroom.llm import queries
-from stockroom.llm.labels import Examples, held_out, training_rows
-from stockroom.llm.quality import fit_quality, score_quality
+from stockroom.llm.labels import Examples, held_out, label_share, training_rows
+from stockroom.llm.quality import fit_quality, predict, score_quality
 from stockroom.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -45,3 +45,16 @@ def test_labels_outside_the_held_out_fold(spark):
     learned = {t.decode() for t in training_rows(docs, labels, "good").texts}
     allowed = {r.text for r in docs.filter(~held_out()).filter("doc_id % 5 <> 0").collect()}
     assert learned == allowed
+
+
+def test_score_does_not_depend_on_the_sample_size(spark):
+    docs = spark.createDataFrame([(i, "good words" if i % 5 else "b4d") for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 > 0) as good")
+    share = label_share(labels, "good")
+    assert share == labels.filter(~held_out()).selectExpr("avg(good)").first()[0] > 0.7
+    few = training_rows(docs, labels, "good", sample=20)
+    assert few.labels.mean() == 0.5
+    even, model = fit_quality(few, 5), fit_quality(few, 5, share)
+    odds = [p / (1 - p) for p in (predict(even, [b"some text"])[0], predict(model, [b"some text"])[0])]
+    assert odds[1] / odds[0] == pytest.approx(share / (1 - share), rel=1e-3)
+    assert label_share(labels.limit(0), "good") is None
