@@ -19,40 +19,69 @@ from stockroom.llm.decontaminate import find_contamination
 from stockroom.llm.exact_dedup import exact_groups
 from stockroom.llm.labels import label_share, training_rows
 from stockroom.llm.near_dedup import near_duplicates
-from stockroom.llm.quality import fit_quality, score_quality
+from stockroom.llm.quality import fit_quality, good_documents
 from stockroom.llm.queries import table
-from stockroom.session import shared_dir
+from stockroom.session import checkpointed, shared_dir
 
+ROW = "corpus_row"
 QUALITY = 0.7  # documents that score less are rejected
 SIMILARITY = 80  # per cent of word sequences that near-duplicates have in common, at least
 
 
-def without(docs: DataFrame, judged: DataFrame, stays: str) -> DataFrame:
-    """The documents, less those whose id has rows in ``judged`` but none that ``stays``."""
-    gone = judged.groupBy("doc_id").agg(F.max(F.expr(stays)).alias("stays")).filter("not stays")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, ``ROW``, written out so that it never changes.
+
+    Ids may be missing or repeated, so verdicts are tied to rows by this number.
+    """
+    path = shared_dir(docs.sparkSession, f"rows-{uuid.uuid4().hex}")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """The texts under their row numbers, which take the place of ids."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents, less the rows whose numbers are in ``gone``."""
+    return rows.join(gone.select(ROW), ROW, "left_anti").select([c for c in rows.columns if c != ROW])
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, less all but one row of each group (``ROW, group``): the one with the smallest id, if any has one."""
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    members = checkpointed(groups.join(rows.select(ROW, "doc_id"), ROW))
+    # Written out before it is joined, so that Spark can split the join at a very large group.
+    first = checkpointed(members.groupBy("group").agg(F.min(order)[ROW].alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    return without(rows, members.join(first, "group").filter(F.col(ROW) != F.col("first")))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     labels = table(spark, sf_dir, "labels")
     model = fit_quality(training_rows(table(spark, sf_dir, "documents"), labels, "quality"), share=label_share(labels, "quality"))
-    return without(docs, score_quality(docs, model), f"score >= {QUALITY}")
+    return good_documents(docs, model, QUALITY)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return without(docs, exact_groups(docs), "kept")
+    rows = numbered(docs)
+    return one_of_each(rows, exact_groups(texts(rows)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs, similarity=SIMILARITY), "kept")
+    rows = numbered(docs)
+    found = near_duplicates(texts(rows), similarity=SIMILARITY)
+    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat passages of benchmark items."""
-    return without(docs, find_contamination(docs, table(spark, sf_dir, "benchmark")), "not contaminated")
+    rows = numbered(docs)
+    found = find_contamination(texts(rows), table(spark, sf_dir, "benchmark"))
+    return without(rows, found.filter("contaminated").select(F.col("doc_id").alias(ROW)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

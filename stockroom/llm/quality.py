@@ -16,6 +16,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +151,16 @@ def gradients(model: Model, texts: list[bytes], y: np.ndarray) -> Model:
     return Model(d_vectors.astype(np.float32), d_filters, back.sum(0), pooled.T @ error, error.sum())
 
 
+def good_documents(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """The rows of ``docs`` whose whole text scores ``least`` or more, each judged by itself."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(predict(shared.value, utf8(text)), pa.float64())
+
+    return docs.filter(F.arrow_udf(score, "double")("text") >= least)
+
+
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and the quality ``score`` of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
