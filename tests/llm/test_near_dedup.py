@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from stockroom.llm.components import components
-from stockroom.llm.near_dedup import near_duplicates
+from stockroom.llm.near_dedup import distance, miss_rate, near_duplicates, signature, signature_length
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -69,6 +70,18 @@ def test_lower_similarity(spark):
         near_duplicates(docs, similarity=20)
 
 
+@pytest.mark.parametrize(("percent", "own"), [(85, 15), (80, 20)])
+def test_pairs_just_similar_enough_are_found(percent, own):
+    r = np.random.default_rng(1)
+    values = signature_length(percent)
+    apart = []
+    for _ in range(8000):
+        union = r.integers(0, 2**64, 100, np.uint64)
+        apart.append((signature(union, values) != signature(union[own:], values)).sum())
+    assert max(apart) <= distance(values) and miss_rate(values, percent) < 1e-6
+    assert np.mean(apart) / values == pytest.approx(own / 100, rel=0.05)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "x y z"), (5, "x y z")], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(docs).collect())
