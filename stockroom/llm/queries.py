@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.bpe import decode_ids, encode_texts
 from stockroom.llm.decontaminate import find_contamination
 from stockroom.llm.exact_dedup import exact_groups
+from stockroom.llm.jaccard_join import jaccard_links
 from stockroom.llm.labels import label_share, training_rows, with_fold
 from stockroom.llm.line_dedup import drop_common_lines
 from stockroom.llm.near_dedup import near_duplicates
@@ -84,3 +85,8 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the strings of 400 bytes that occur more than once."""
     return remove_repeats(table(spark, folder, "documents")).drop("spans", "kept")
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that links between similar word sets connect with each document, named by their smallest id."""
+    return jaccard_links(table(spark, folder, "documents"))
