@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.arrow import map_batches, map_stream, utf8
 from stockroom.llm.components import components
 from stockroom.llm.groups import by_tile, group_slices, tiled, whole_groups
-from stockroom.llm.wordhash import NOT_SPACE, ngram_hashes, word_blocks
+from stockroom.llm.wordhash import NOT_SPACE, mix, ngram_hashes, word_blocks
 from stockroom.session import checkpointed
 
 RUN = 4  # words
@@ -111,19 +111,38 @@ def _cut(batch, fragments: int) -> dict:
     return out | {"fragment": used}
 
 
+def _one_each(rows: DataFrame, column: str, values: int) -> DataFrame:
+    """A task for each value of ``column``, which counts from 0."""
+    return rows.repartitionById(values, F.col(column).cast("int")).sortWithinPartitions(column)
+
+
 def _joined(table, column: str, kind, rows: slice) -> np.ndarray:
     return np.frombuffer(b"".join(table[column][rows].to_pylist()), kind)
 
 
-def _shared(batches) -> Iterator[dict]:
+def _shared(batches, slices: int) -> Iterator[dict]:
+    """How many hashes of each node's fragment other sets have too, in one row for each slice of the nodes."""
     for table in whole_groups(batches, "fragment", rows=1):
         for first, last in group_slices(table, "fragment"):
             rows = slice(first, last)
             nodes, counts = _joined(table, "nodes", np.int64, rows), _joined(table, "counts", np.uint32, rows)
             _, number, times = np.unique(_joined(table, "hashes", np.uint32, rows), return_inverse=True, return_counts=True)
             starts = np.concatenate(([0], np.cumsum(counts[:-1], dtype=np.int64)))
-            shared = np.add.reduceat((times[number] > 1).astype(np.int64), starts)
-            yield {"node": nodes[shared > 0], "shared": shared[shared > 0]}
+            shared = np.add.reduceat(times[number] > 1, starts, dtype=np.uint32)
+            part = np.where(shared > 0, fragment_of(mix(nodes.view(np.uint64)), slices), slices)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(slices + 1))
+            used = np.flatnonzero(edges[1:] > edges[:-1])
+            pieces = [order[edges[k] : edges[k + 1]] for k in used]
+            yield {"slice": used, "nodes": [nodes[at].tobytes() for at in pieces], "shared": [shared[at].tobytes() for at in pieces]}
+
+
+def _summed(batches) -> Iterator[dict]:
+    for table in whole_groups(batches, "slice", rows=1):
+        for first, last in group_slices(table, "slice"):
+            rows = slice(first, last)
+            nodes, number = np.unique(_joined(table, "nodes", np.int64, rows), return_inverse=True)
+            yield {"node": nodes, "shared": np.bincount(number, weights=_joined(table, "shared", np.uint32, rows)).astype(np.int64)}
 
 
 def sharing_sets(docs: DataFrame, nodes: DataFrame, percent: int, fragment: int = FRAGMENT) -> DataFrame:
@@ -132,8 +151,9 @@ def sharing_sets(docs: DataFrame, nodes: DataFrame, percent: int, fragment: int
     fragments = total // fragment + 1
     cut = map_batches(texts_of(docs, nodes), lambda b: _cut(b, fragments),
                       "fragment long, nodes binary, counts binary, hashes binary")
-    together = cut.repartition(fragments, "fragment").sortWithinPartitions("fragment")
-    shared = map_stream(together, _shared, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared"))
+    partial = map_stream(_one_each(cut, "fragment", fragments), lambda batches: _shared(batches, fragments),
+                         "slice long, nodes binary, shared binary")
+    shared = map_stream(_one_each(partial, "slice", fragments), _summed, "node long, shared long")
     sharing = nodes.join(shared, "node").filter(F.col("shared") * 100 >= F.col("n_shingles") * percent)
 
     def work(batch):
