@@ -15,6 +15,7 @@ from stockroom.llm.labels import label_share, training_rows, with_fold
 from stockroom.llm.line_dedup import drop_common_lines
 from stockroom.llm.near_dedup import near_duplicates
 from stockroom.llm.quality import fit_quality, score_quality
+from stockroom.llm.source_divergence import source_divergence
 from stockroom.llm.suffix_dedup import remove_repeats
 from stockroom.llm.token_counts import count_tokens
 from stockroom.llm.toxicity import fit_toxicity, score_toxicity
@@ -90,3 +91,8 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that links between similar word sets connect with each document, named by their smallest id."""
     return jaccard_links(table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the others, and the terms that it uses most above its language."""
+    return source_divergence(table(spark, folder, "documents"))

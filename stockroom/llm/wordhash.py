@@ -89,18 +89,35 @@ def word_blocks(texts: list[bytes], member: np.ndarray) -> Iterator[Words]:
         start = stop
 
 
-def hash_words(texts: list[bytes], member: np.ndarray, offset: int = 0) -> Words:
-    """As ``word_blocks``, for texts that make one block."""
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    inside = member[data]
-    inside = np.concatenate(([False], inside))
+class Located(NamedTuple):
+    """Where the words of joined texts begin and end, and their 64-bit hashes (A-Z lower-cased)."""
+
+    data: bytes
+    begins: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+
+def locate_words(texts: list[bytes], member: np.ndarray, between: bytes = b" ") -> Located:
+    """The words of all texts, joined by ``between``, which is no part of a word."""
+    joined = between.join(texts) + between
+    data = np.frombuffer(joined, np.uint8)
+    inside = np.concatenate(([False], member[data]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begins, ends = edges[0::2], edges[1::2]
     sums, down = prefix_sums(LOWER_CODES[data])
-    hashes = mix((sums[ends] - sums[begins]) * down[begins])
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    first = np.concatenate(([0], np.searchsorted(begins, text_ends)))
-    return Words(slice(offset, offset + len(texts)), first, hashes)
+    return Located(joined, begins, ends, mix((sums[ends] - sums[begins]) * down[begins]))
+
+
+def first_words(texts: list[bytes], begins: np.ndarray) -> np.ndarray:
+    """The number of the first word of each text, and the number of all words."""
+    return np.concatenate(([0], np.searchsorted(begins, np.cumsum([len(t) + 1 for t in texts]))))
+
+
+def hash_words(texts: list[bytes], member: np.ndarray, offset: int = 0) -> Words:
+    """As ``word_blocks``, for texts that make one block."""
+    words = locate_words(texts, member)
+    return Words(slice(offset, offset + len(texts)), first_words(texts, words.begins), words.hashes)
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
