@@ -14,6 +14,7 @@ from stockroom.llm.jaccard_join import jaccard_links
 from stockroom.llm.labels import label_share, training_rows, with_fold
 from stockroom.llm.line_dedup import drop_common_lines
 from stockroom.llm.near_dedup import near_duplicates
+from stockroom.llm.phrases import mine_phrases
 from stockroom.llm.quality import fit_quality, score_quality
 from stockroom.llm.source_divergence import source_divergence
 from stockroom.llm.suffix_dedup import remove_repeats
@@ -96,3 +97,8 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the words of each source are from those of the others, and the terms that it uses most above its language."""
     return source_divergence(table(spark, folder, "documents"))
+
+
+def phrase_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return mine_phrases(table(spark, folder, "documents"))

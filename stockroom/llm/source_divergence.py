@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.arrow import map_batches, map_stream, utf8
+from stockroom.llm.arrow import map_stream, map_texts, utf8
 from stockroom.llm.groups import by_tile, group_slices, whole_groups
 from stockroom.llm.wordhash import byte_class, first_words, locate_words, mix
 from stockroom.session import checkpointed
@@ -88,12 +88,12 @@ def term_counts(docs: DataFrame, min_docs: int, bits: int) -> tuple[DataFrame, D
 
     ``twin`` is empty, or the language and text of a term that shares its digest with others.
     """
-    counts = map_batches(docs, lambda b: _count(b, bits), "group long, digest long, n long, docs long").groupBy("group", "digest").agg(
+    counts = map_texts(docs, lambda b: _count(b, bits), "group long, digest long, n long, docs long").groupBy("group", "digest").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")).withColumn("twin", F.lit(""))
     kept = checkpointed(_kept(counts, min_docs))
     digests = kept.select("digest").distinct()
     few = digests.limit(SMALL + 1).count() <= SMALL
-    spelled = map_batches(docs, lambda b: _spell(b, bits), "digest long, lang_id long, term string").join(
+    spelled = map_texts(docs, lambda b: _spell(b, bits), "digest long, lang_id long, term string").join(
         F.broadcast(digests) if few else digests, "digest", "left_semi")
     text = F.struct("term", "lang_id")
     names = checkpointed(spelled.groupBy("digest").agg(F.min(text).alias("first"), F.max(text).alias("last")))
@@ -103,7 +103,7 @@ def term_counts(docs: DataFrame, min_docs: int, bits: int) -> tuple[DataFrame, D
     if not shared:
         return kept, names
     values = np.array(shared, np.int64).view(np.uint64)
-    again = map_batches(docs.withColumn("row", F.monotonically_increasing_id()), lambda b: _count_texts(b, bits, values),
+    again = map_texts(docs.withColumn("row", F.monotonically_increasing_id()), lambda b: _count_texts(b, bits, values),
                         "group long, lang_id long, row long, digest long, term string")
     in_docs = again.groupBy("group", "row", "digest", "lang_id", "term").agg(F.count("*").alias("n"))
     split = in_docs.groupBy("group", "digest", "term", F.concat_ws(" ", "lang_id", "term").alias("twin")).agg(
