@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+BLOCK = 1 << 21  # bytes of text
+
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """``mapInArrow`` with ``work`` returning ``{column: values}`` for each batch of rows."""
@@ -42,7 +44,7 @@ def text_blocks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, size: int = 1 << 23) -> DataFrame:
+def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, size: int = BLOCK) -> DataFrame:
     """As ``map_batches``, for runs of rows whose texts have up to ``size`` bytes together."""
     return map_stream(df, lambda batches: (work(part) for b in batches for part in text_blocks(b, size)), schema)
 

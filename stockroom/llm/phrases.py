@@ -27,7 +27,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.arrow import map_batches, map_stream, map_texts, text_blocks, utf8
+from stockroom.llm.arrow import BLOCK, map_batches, map_stream, map_texts, text_blocks, utf8
 from stockroom.llm.wordhash import byte_class, first_words, locate_words, mix
 from stockroom.session import checkpointed
 
@@ -39,7 +39,7 @@ TOP = 2000  # phrases reported for each language
 COVERED = 80  # per cent of a phrase's occurrences that lie in a longer one, which replaces it
 SCALE = 2_000_000
 FILTER_BITS = 27  # the bitmap has 2**27 bits
-TRIE = 2_000_000  # phrases in one trie
+TRIE = 1_000_000  # phrases in one trie
 SLICES = 64  # parts of a language that are ranked apart first
 SMALL = 1_000_000  # words that may be sent to every task
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]  # a phrase as the hashes of its words; 0 where it has none
@@ -145,7 +145,7 @@ ROOT, FIRST_FREE = 1, 512
 def _place(taken: np.ndarray, parents: np.ndarray, digits: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Bases for the states of ``parents`` (sorted, one entry for each child) so that all children get free places.
 
-    States with several children try places at random, all at once, until none overlap.
+    States with several children try free places at random, all at once, until none overlap.
     Those with one take what is free.
     """
     first = np.flatnonzero(np.diff(parents, prepend=-1))
@@ -153,10 +153,12 @@ def _place(taken: np.ndarray, parents: np.ndarray, digits: np.ndarray, rng: np.r
     base = np.zeros(len(first), np.int64)
     open_, tries = np.flatnonzero(fan > 1), 0
     while len(open_):
-        if tries and tries % 32 == 0:
-            taken = np.concatenate((taken, np.zeros(len(taken), bool)))
         tries += 1
-        base[open_] = rng.integers(FIRST_FREE, len(taken) - 256, len(open_))
+        free = np.flatnonzero(~taken[FIRST_FREE:-256]) + FIRST_FREE
+        if tries % 16 == 0 or len(free) < len(open_):
+            taken = np.concatenate((taken, np.zeros(len(taken) // 4 + 4 * len(open_), bool)))
+            continue
+        base[open_] = rng.choice(free, len(open_)) - digits[first[open_]]
         of = np.repeat(open_, fan[open_])
         starts = np.cumsum(fan[open_]) - fan[open_]
         child = np.arange(len(of)) - np.repeat(starts, fan[open_]) + np.repeat(first[open_], fan[open_])
@@ -181,7 +183,7 @@ def build_trie(phrases: np.ndarray) -> Trie:
     words = np.unique(phrases[phrases != 0])
     codes = np.searchsorted(words, phrases)
     state = np.full(len(phrases), ROOT, np.int64)
-    taken, rng = np.zeros(FIRST_FREE + 256 + 4 * phrases.size, bool), np.random.default_rng(0)
+    taken, rng = np.zeros(2 * FIRST_FREE + 3 * len(phrases), bool), np.random.default_rng(0)
     links = []
     for n in range(LONGEST):
         at = np.flatnonzero(phrases[:, n])
@@ -241,7 +243,7 @@ def exact_counts(docs: DataFrame, phrases: DataFrame, trie: int) -> DataFrame:
             built, ids = sent.value
             counts = np.zeros(len(ids) + 1, np.int64)
             for batch in batches:
-                for block in text_blocks(batch, 1 << 23):
+                for block in text_blocks(batch, BLOCK):
                     count_phrases(built, read_text(block), counts)
             found = np.flatnonzero(counts[1:])
             yield {"id": ids[found], "f": counts[1:][found]}
@@ -280,9 +282,12 @@ def scored(counts: DataFrame) -> DataFrame:
     return phrases.join(best, "phrase").select("lang_id", *WORDS, F.col("f").alias("a"), "cut.l", "cut.r", "cut.score")
 
 
-def _spell(batch) -> dict:
+def _spell(batch, wanted: np.ndarray | None) -> dict:
     text = read_text(batch)
     hashes, at = np.unique(text.hashes, return_index=True)
+    if wanted is not None:
+        known = np.isin(hashes, wanted, assume_unique=True)
+        hashes, at = hashes[known], at[known]
     data = text.located.data.lower()  # A-Z only
     begins, ends = text.located.begins[at].tolist(), text.located.ends[at].tolist()
     return {"word": hashes.view(np.int64), "term": [data[a:b].decode() for a, b in zip(begins, ends, strict=True)]}
@@ -293,8 +298,11 @@ def with_texts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     phrases = checkpointed(phrases.withColumn("id", F.monotonically_increasing_id()))
     words = phrases.select("id", F.posexplode(F.array(WORDS)).alias("at", "word")).filter("word <> 0")
     wanted = words.select("word").distinct()
-    few = wanted.limit(SMALL + 1).count() <= SMALL
-    terms = map_texts(docs, _spell, "word long, term string").join(F.broadcast(wanted) if few else wanted, "word", "left_semi")
+    few = wanted.limit(SMALL + 1).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    if len(few) <= SMALL:
+        terms = map_texts(docs, lambda b: _spell(b, few), "word long, term string")
+    else:
+        terms = map_texts(docs, lambda b: _spell(b, None), "word long, term string").join(wanted, "word", "left_semi")
     terms = terms.groupBy("word").agg(F.min("term").alias("term"))
     spelled = words.join(terms, "word").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "term")))["term"].alias("terms"))
     return phrases.join(spelled.select("id", F.array_join("terms", " ").alias("phrase")), "id")
