@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.headers import is_month_header
 from stockroom.model import POLICY, Model, load_model
-from stockroom.operators import cleaning, forecast, inventory, planning, prediction, quality, sales, scorecard
+from stockroom.operators import (
+    cleaning, corrections, costing, forecast, inventory, planning, prediction, quality, replenishment, sales, scorecard,
+)
 from stockroom.operators.inventory import HIGH, NEED
 from stockroom.operators.monthly import sales_tab
 from stockroom.sources.tabs import TAB_NAMES, read_tab, read_tabs
@@ -77,6 +79,11 @@ def unknown_sku_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unknown_sku_rows(read_tabs(spark, source_dir))
 
 
+def sku_code_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that unknown SKU codes were probably meant to be."""
+    return corrections.sku_code_corrections(read_tabs(spark, source_dir))
+
+
 # -- inventory -----------------------------------------------------------------------
 
 
@@ -316,6 +323,16 @@ def stock_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.stock_projection(model_of(spark, source_dir))
 
 
+def warehouse_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which warehouses send how many units of a SKU to which others."""
+    return replenishment.warehouse_transfers(model_of(spark, source_dir))
+
+
+def budgeted_order_plan(spark: SparkSession, source_dir: str, budget: float | None = None) -> DataFrame:
+    """What to order when the budget does not cover every shortfall."""
+    return replenishment.budgeted_order_plan(model_of(spark, source_dir), budget)
+
+
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted sales of each SKU in the latest months, beside actual and planned units, and in the coming ones."""
     return prediction.sales_forecast(model_of(spark, source_dir))
@@ -332,6 +349,11 @@ def scor_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.scor_by_category(model_of(spark, source_dir))
 
 
+def cost_of_goods_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each SKU's sales cost at the prices paid, and its stock turnover at that cost."""
+    return costing.cost_of_goods_sold(model_of(spark, source_dir))
+
+
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.executive_summary(model_of(spark, source_dir))
 
