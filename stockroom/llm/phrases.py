@@ -39,7 +39,8 @@ TOP = 2000  # phrases reported for each language
 COVERED = 80  # per cent of a phrase's occurrences that lie in a longer one, which replaces it
 SCALE = 2_000_000
 FILTER_BITS = 27  # the bitmap has 2**27 bits
-TRIE = 1_000_000  # phrases in one trie
+TRIE = 250_000  # phrases in one trie, about
+TRIES = 8  # walked in one pass over the texts
 SLICES = 64  # parts of a language that are ranked apart first
 SMALL = 1_000_000  # words that may be sent to every task
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]  # a phrase as the hashes of its words; 0 where it has none
@@ -104,16 +105,15 @@ def _halves(batch) -> dict:
 
 def candidates(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
     """All phrases that may occur ``min_count`` times, and the frequent ``words`` (``code, lang_id``) themselves."""
-    spark, bitmaps = docs.sparkSession, []
+    context, bitmaps = docs.sparkSession.sparkContext, []
     last = words.select(F.col("code").alias("next"), F.shiftrightunsigned("code", 32).alias("low"))
     shorter = words.select("lang_id", "code", F.col("code").alias("w1"), *[F.lit(0).cast("long").alias(w) for w in WORDS[1:]])
     out = [shorter]
     for length in range(2, LONGEST + 1):
-        bitmaps.append(_bitmap(shorter))
-        sent = spark.sparkContext.broadcast(bitmaps)
+        bitmaps.append(context.broadcast(_bitmap(shorter)))
 
-        def work(batch, length=length, sent=sent):
-            codes, n = np.unique(phrase_codes(read_text(batch), length, sent.value), return_counts=True)
+        def work(batch, length=length, sent=tuple(bitmaps)):
+            codes, n = np.unique(phrase_codes(read_text(batch), length, [b.value for b in sent]), return_counts=True)
             return {"code": codes.view(np.int64), "n": n}
 
         found = map_texts(docs, work, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
@@ -229,24 +229,31 @@ def count_phrases(trie: Trie, text: Text, counts: np.ndarray) -> None:
 
 
 def exact_counts(docs: DataFrame, phrases: DataFrame, trie: int) -> DataFrame:
-    """``phrases`` with ``f``, how often each occurs.  Each trie takes one pass over the texts."""
+    """``phrases`` with ``f``, how often each occurs.  Every ``TRIES`` tries take one pass over the texts."""
     numbered = checkpointed(phrases.distinct().withColumn("id", F.monotonically_increasing_id()))
-    tries = numbered.count() // trie + 1
-    counted = []
-    for part in range(tries):
-        rows = numbered.filter(F.pmod(F.xxhash64("id"), F.lit(tries)) == part).select("id", *WORDS).toPandas()
-        ids = rows["id"].to_numpy(np.int64)
+    parts = numbered.count() // trie + 1
+    # Where a text leads into a phrase of two words, it stays in one trie.
+    part = F.pmod(F.xxhash64("w1", "w2"), F.lit(parts))
+
+    def build(number: int):
+        rows = numbered.filter(part == number).select("id", *WORDS).toPandas()
         built = build_trie(rows[WORDS].to_numpy(np.int64).view(np.uint64))
-        sent = docs.sparkSession.sparkContext.broadcast((built, ids))
+        return docs.sparkSession.sparkContext.broadcast((built, rows["id"].to_numpy(np.int64)))
+
+    counted = []
+    for start in range(0, parts, TRIES):
+        sent = [build(number) for number in range(start, min(start + TRIES, parts))]
 
         def work(batches, sent=sent) -> Iterator[dict]:
-            built, ids = sent.value
-            counts = np.zeros(len(ids) + 1, np.int64)
+            tries = [(*b.value, np.zeros(len(b.value[1]) + 1, np.int64)) for b in sent]
             for batch in batches:
                 for block in text_blocks(batch, BLOCK):
-                    count_phrases(built, read_text(block), counts)
-            found = np.flatnonzero(counts[1:])
-            yield {"id": ids[found], "f": counts[1:][found]}
+                    text = read_text(block)
+                    for built, _, counts in tries:
+                        count_phrases(built, text, counts)
+            for _, ids, counts in tries:
+                found = np.flatnonzero(counts[1:])
+                yield {"id": ids[found], "f": counts[1:][found]}
 
         counted.append(map_stream(docs, work, "id long, f long"))
     sums = reduce(DataFrame.unionByName, counted).groupBy("id").agg(F.sum("f").alias("f"))

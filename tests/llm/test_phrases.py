@@ -42,7 +42,7 @@ def corpus() -> list[tuple]:
     ] + [(None, "en"), ("", None), (" .,", "fr"), ("to be " * 3000, "long")]
 
 
-@pytest.mark.parametrize(("top", "trie"), [(2000, 1_000_000), (15, 40)])
+@pytest.mark.parametrize(("top", "trie"), [(2000, 250_000), (15, 40)])
 def test_equals_a_plain_count(spark, corpus, top, trie):
     docs = spark.createDataFrame(corpus, "text string, lang string").selectExpr("*", "1 as id", "'x' as phrase")
     found = sorted(map(tuple, mine_phrases(docs, min_count=12, top=top, trie=trie).collect()))
