@@ -38,7 +38,7 @@ MIN_COUNT = 30
 TOP = 2000  # phrases reported for each language
 COVERED = 80  # per cent of a phrase's occurrences that lie in a longer one, which replaces it
 SCALE = 2_000_000
-FILTER_BITS = 27  # the bitmap has 2**27 bits
+FILTER_BITS = 26  # the bitmap has 2**26 bits
 TRIE = 250_000  # phrases in one trie, about
 TRIES = 8  # walked in one pass over the texts
 SLICES = 64  # parts of a language that are ranked apart first
@@ -78,18 +78,19 @@ def _longer(codes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (mix(codes) >> np.uint64(32) << np.uint64(32)) | (hashes >> np.uint64(32))
 
 
-def phrase_codes(text: Text, length: int, bitmaps: list[np.ndarray]) -> np.ndarray:
-    """The codes of all phrases of ``length`` words whose parts have passed; ``bitmaps`` are those of shorter phrases."""
+def phrase_codes(text: Text, length: int, bitmap: np.ndarray) -> np.ndarray:
+    """The codes of all phrases of ``length`` words of which both parts that are one word shorter have passed."""
     codes, whole = text.hashes, np.ones(len(text.hashes), bool)
     for n in range(1, length):
-        passed = whole & _passes(codes, bitmaps[n - 1])
+        if n == length - 1:
+            whole &= _passes(codes, bitmap)
         codes = _longer(codes[:-1], text.hashes[n:])
-        whole = passed[:-1] & passed[1:] & ~text.begins_piece[n:]
+        whole = whole[:-1] & whole[1:] & ~text.begins_piece[n:]
     return codes[whole]
 
 
 def _bitmap(codes: DataFrame) -> np.ndarray:
-    """Marks the slots of all codes; at most 2**21 numbers reach the driver."""
+    """Marks the slots of all codes; at most 2**20 numbers reach the driver."""
     slots = map_batches(codes.select("code"), lambda b: {"slot": _slot(b["code"].to_numpy().view(np.uint64)).view(np.int64)}, "slot long")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
     marked = slots.groupBy(F.floor(F.col("slot") / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
@@ -105,15 +106,14 @@ def _halves(batch) -> dict:
 
 def candidates(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
     """All phrases that may occur ``min_count`` times, and the frequent ``words`` (``code, lang_id``) themselves."""
-    context, bitmaps = docs.sparkSession.sparkContext, []
     last = words.select(F.col("code").alias("next"), F.shiftrightunsigned("code", 32).alias("low"))
     shorter = words.select("lang_id", "code", F.col("code").alias("w1"), *[F.lit(0).cast("long").alias(w) for w in WORDS[1:]])
     out = [shorter]
     for length in range(2, LONGEST + 1):
-        bitmaps.append(context.broadcast(_bitmap(shorter)))
+        sent = docs.sparkSession.sparkContext.broadcast(_bitmap(shorter))
 
-        def work(batch, length=length, sent=tuple(bitmaps)):
-            codes, n = np.unique(phrase_codes(read_text(batch), length, [b.value for b in sent]), return_counts=True)
+        def work(batch, length=length, sent=sent):
+            codes, n = np.unique(phrase_codes(read_text(batch), length, sent.value), return_counts=True)
             return {"code": codes.view(np.int64), "n": n}
 
         found = map_texts(docs, work, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
@@ -122,6 +122,7 @@ def candidates(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
         split = found.select("code", F.shiftrightunsigned("code", 32).alias("own"), F.col("code").bitwiseAND(0xFFFFFFFF).alias("low"))
         joined = split.join(known, "own").join(last, "low").withColumn(WORDS[length - 1], F.col("next"))
         shorter = checkpointed(joined.select("lang_id", "code", *WORDS))
+        sent.destroy()
         out.append(shorter)
     return reduce(DataFrame.unionByName, out).drop("code")
 
@@ -255,9 +256,10 @@ def exact_counts(docs: DataFrame, phrases: DataFrame, trie: int) -> DataFrame:
                 found = np.flatnonzero(counts[1:])
                 yield {"id": ids[found], "f": counts[1:][found]}
 
-        counted.append(map_stream(docs, work, "id long, f long"))
-    sums = reduce(DataFrame.unionByName, counted).groupBy("id").agg(F.sum("f").alias("f"))
-    return numbered.join(sums, "id").drop("id")
+        counted.append(checkpointed(map_stream(docs, work, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))))
+        for b in sent:
+            b.destroy()
+    return numbered.join(reduce(DataFrame.unionByName, counted), "id").drop("id")
 
 
 def _part(start: int, stop: int) -> list[Column]:
