@@ -92,9 +92,9 @@ def repeated_anchors(found: DataFrame) -> DataFrame:
     often = checkpointed(found.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").select("mark"))
     repeated = checkpointed(found.join(often, "mark"))
     place = F.struct("row_id", "at")
-    kinds = repeated.groupBy("mark", "around").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    counts = kinds.groupBy("mark").agg(F.count("*").alias("kinds"))
-    return repeated.join(checkpointed(kinds.join(counts, "mark")), ["mark", "around"]).select(
+    kinds = checkpointed(repeated.groupBy("mark", "around").agg(F.count("*").alias("n"), F.min(place).alias("first")))
+    counts = checkpointed(kinds.groupBy("mark").agg(F.count("*").alias("kinds")))
+    return repeated.join(kinds.join(counts, "mark"), ["mark", "around"]).select(
         "row_id", "at", "mark", "kinds",
         (F.col("n") > 1).alias("whole"),
         ((F.col("kinds") > 1) & (place == F.col("first"))).alias("sent"),
