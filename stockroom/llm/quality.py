@@ -28,7 +28,6 @@ CHUNK = 64  # positions pooled together
 VECTOR, FILTERS = 6, 24
 BLOCK = 1 << 20  # bytes scored at once; one longer text makes a block of its own
 BATCH, STEPS, RATE = 48, 500, 0.01
-TRAIN_BYTES = 2048  # of a training text, the bytes that one optimizer step looks at
 
 
 class Model(NamedTuple):
@@ -90,6 +89,8 @@ def predict(model: Model, texts: list[bytes]) -> np.ndarray:
 def fit_quality(examples: Examples, steps: int = STEPS, share: float | None = None) -> Model:
     """Fit the network to a bounded set of labelled texts with Adam; classes are drawn evenly.
 
+    Each step looks at ``BATCH`` whole texts.
+
     ``share`` is that of good texts among all labelled ones.  A bounded sample can have
     another share, which is used only where none is given.
     """
@@ -111,13 +112,8 @@ def fit_quality(examples: Examples, steps: int = STEPS, share: float | None = No
     classes = [np.flatnonzero(y == c) for c in (0, 1)]
     for step in range(1, steps + 1):
         chosen = np.concatenate([random.choice(c, BATCH // 2) for c in classes])
-        texts = []
-        for i in chosen:
-            text = examples.texts[i]
-            first = int(random.integers(0, max(1, len(text) - TRAIN_BYTES + 1)))
-            texts.append(text[first : first + TRAIN_BYTES])
         rate = RATE * min(1, 2 * (1 - step / (steps + 1)))
-        for p, g, (mean, square) in zip(model, gradients(model, texts, y[chosen]), moments, strict=True):
+        for p, g, (mean, square) in zip(model, gradients(model, [examples.texts[i] for i in chosen], y[chosen]), moments, strict=True):
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

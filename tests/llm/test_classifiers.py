@@ -7,9 +7,9 @@ import os
 import numpy as np
 import pytest
 
-from stockroom.llm import queries
+from stockroom.llm import queries, toxicity
 from stockroom.llm.labels import Examples, held_out, label_share, training_rows
-from stockroom.llm.quality import fit_quality, predict, score_quality
+from stockroom.llm.quality import Model, fit_quality, gradients, predict, score_quality
 from stockroom.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -58,3 +58,55 @@ def test_score_does_not_depend_on_the_sample_size(spark):
     odds = [p / (1 - p) for p in (predict(even, [b"some text"])[0], predict(model, [b"some text"])[0])]
     assert odds[1] / odds[0] == pytest.approx(share / (1 - share), rel=1e-3)
     assert label_share(labels.limit(0), "good") is None
+
+
+def test_gradients_equal_finite_differences():
+    random = np.random.default_rng(1)
+    texts, y = [b"some words of a text " * 40, b"x", bytes(random.integers(0, 256, 700, dtype=np.uint8))], np.array([1.0, 0.0, 0.0])
+    start = fit_quality(Examples(texts, y), steps=3)
+    model = Model(*[np.array(p + random.normal(0, 0.1, p.shape)) for p in start])
+
+    def loss(changed: Model) -> float:
+        p = predict(changed, texts)
+        return float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+
+    for k, slope in enumerate(gradients(model, texts, y)):
+        for at in {tuple(random.integers(0, s) for s in slope.shape) for _ in range(12)}:
+            moved = []
+            for step in (1e-6, -1e-6):
+                values = model[k].copy()
+                values[at] += step
+                moved.append(loss(model._replace(**{Model._fields[k]: values})))
+            assert slope[at] == pytest.approx((moved[0] - moved[1]) / 2e-6, rel=1e-3, abs=1e-6)
+
+
+def test_weights_equal_those_of_a_plain_loop():
+    """Follow-the-regularized-leader, one coordinate at a time, on features named by their slots."""
+    random = np.random.default_rng(3)
+    texts = [" ".join(random.choice(["bad", "word", "good", "fine", "text", "a"], random.integers(0, 9))).encode() for _ in range(150)]
+    y = np.array([float(b"bad" in t) for t in texts])
+    rows = [set() for _ in texts]
+    for part, owner, slot in toxicity.features(texts):
+        for o, s in zip(owner.tolist(), slot.tolist(), strict=True):
+            rows[part.start + o].add(s)
+    z, n, bias, bias_n, order = {}, {}, 0.0, 0.0, np.random.default_rng(0)
+
+    def weight(s: int) -> float:
+        if abs(z.get(s, 0)) <= toxicity.L1:
+            return 0.0
+        return -(z[s] - np.sign(z[s]) * toxicity.L1) / ((toxicity.SMOOTHING + n[s] ** 0.5) / toxicity.RATE + toxicity.L2)
+
+    for _ in range(4):
+        for i in order.permutation(len(y)):
+            w = {s: weight(s) for s in rows[i]}
+            share = y.mean() if y[i] else 1 - y.mean()
+            slope = (1 / (1 + np.exp(-bias - sum(w.values()))) - y[i]) / (2 * share)
+            for s in rows[i]:
+                before = n.get(s, 0.0)
+                n[s] = before + slope**2
+                z[s] = z.get(s, 0.0) + slope - (n[s] ** 0.5 - before**0.5) / toxicity.RATE * w[s]
+            bias_n += slope**2
+            bias -= toxicity.RATE * slope / (toxicity.SMOOTHING + bias_n**0.5)
+    model = fit_toxicity(Examples(texts, y), epochs=4)
+    assert dict(zip(model.slots.tolist(), model.weights, strict=True)) == pytest.approx({s: w for s in z if (w := weight(s))})
+    assert len(model.slots) and model.bias == pytest.approx(bias)
