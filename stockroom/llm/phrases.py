@@ -41,6 +41,7 @@ SCALE = 2_000_000
 FILTER_BITS = 26  # the bitmap has 2**26 bits
 TRIE = 250_000  # phrases in one trie, about
 TRIES = 8  # walked in one pass over the texts
+SLICE = 2048  # phrases whose counts are summed together
 SLICES = 64  # parts of a language that are ranked apart first
 SMALL = 1_000_000  # words that may be sent to every task
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]  # a phrase as the hashes of its words; 0 where it has none
@@ -229,6 +230,18 @@ def count_phrases(trie: Trie, text: Text, counts: np.ndarray) -> None:
         states = step(trie, states, codes[at + n])
 
 
+def _sum_slices(batches) -> Iterator[dict]:
+    """Add up what all tasks have counted for the phrases of one slice; only the sums are held."""
+    ids, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        found, counts = (np.frombuffer(b"".join(batch[c].to_pylist()), np.int64) for c in ("ids", "counts"))
+        ids, place = np.unique(np.concatenate((ids, found)), return_inverse=True)
+        added = np.concatenate((sums, counts))
+        sums = np.zeros(len(ids), np.int64)
+        np.add.at(sums, place, added)
+    yield {"id": ids, "f": sums}
+
+
 def exact_counts(docs: DataFrame, phrases: DataFrame, trie: int) -> DataFrame:
     """``phrases`` with ``f``, how often each occurs.  Every ``TRIES`` tries take one pass over the texts."""
     numbered = checkpointed(phrases.distinct().withColumn("id", F.monotonically_increasing_id()))
@@ -239,24 +252,28 @@ def exact_counts(docs: DataFrame, phrases: DataFrame, trie: int) -> DataFrame:
     def build(number: int):
         rows = numbered.filter(part == number).select("id", *WORDS).toPandas()
         built = build_trie(rows[WORDS].to_numpy(np.int64).view(np.uint64))
-        return docs.sparkSession.sparkContext.broadcast((built, rows["id"].to_numpy(np.int64)))
+        return docs.sparkSession.sparkContext.broadcast((built, rows["id"].to_numpy(np.int64))), len(rows)
 
     counted = []
     for start in range(0, parts, TRIES):
-        sent = [build(number) for number in range(start, min(start + TRIES, parts))]
+        built = [build(number) for number in range(start, min(start + TRIES, parts))]
+        sent = [b for b, _ in built]
+        first = np.cumsum([0, *(-(-size // SLICE) for _, size in built)]).tolist()
 
-        def work(batches, sent=sent) -> Iterator[dict]:
+        def work(batches, sent=sent, first=first) -> Iterator[dict]:
             tries = [(*b.value, np.zeros(len(b.value[1]) + 1, np.int64)) for b in sent]
             for batch in batches:
                 for block in text_blocks(batch, BLOCK):
                     text = read_text(block)
-                    for built, _, counts in tries:
-                        count_phrases(built, text, counts)
-            for _, ids, counts in tries:
-                found = np.flatnonzero(counts[1:])
-                yield {"id": ids[found], "f": counts[1:][found]}
-
-        counted.append(checkpointed(map_stream(docs, work, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))))
+                    for trie, _, counts in tries:
+                        count_phrases(trie, text, counts)
+            for number, (_, ids, counts) in zip(first, tries):
+                for at in range(0, len(ids), SLICE):
+                    part = counts[1 + at : 1 + at + SLICE]
+                    yield {"slice": [number + at // SLICE], "ids": [ids[at : at + SLICE][part > 0].tobytes()], "counts": [part[part > 0].tobytes()]}
+
+        partial = map_stream(docs, work, "slice int, ids binary, counts binary")
+        counted.append(checkpointed(map_stream(partial.repartitionById(max(1, first[-1]), "slice"), _sum_slices, "id long, f long")))
         for b in sent:
             b.destroy()
     return numbered.join(reduce(DataFrame.unionByName, counted), "id").drop("id")
