@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.headers import is_month_header
+from stockroom.functions.text import clean_key, parse_number
 from stockroom.model import POLICY, Model, load_model
 from stockroom.operators import (
-    cleaning, corrections, costing, forecast, inventory, planning, prediction, quality, replenishment, sales, scorecard,
+    baskets, classification, cleaning, corrections, costing, forecast, inventory, levels, planning, prediction, quality,
+    reconciliation, replenishment, sales, scorecard,
 )
 from stockroom.operators.inventory import HIGH, NEED
-from stockroom.operators.monthly import sales_tab
+from stockroom.operators.monthly import MonthlyTab, sales_tab
 from stockroom.sources.tabs import TAB_NAMES, read_tab, read_tabs
 
 
@@ -304,10 +306,24 @@ def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def sales_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales figures that the later edition of the sales tab adds, drops or restates."""
-    old, new = (read_tab(spark, source_dir, tab) for tab in ("sales_wide", "sales_wide_later"))
+    old = read_tab(spark, source_dir, "sales_wide")
+    return sales.sales_revisions(sales_tab(old, None), _later_sales(spark, source_dir))
+
+
+def _later_sales(spark: SparkSession, source_dir: str) -> MonthlyTab:
+    new = read_tab(spark, source_dir, "sales_wide_later")
     # The later edition has a column ``market``, which reads like a month.
-    months = [c for c in new.columns if c != "market" and is_month_header(c)]
-    return sales.sales_revisions(sales_tab(old, None), sales_tab(new, None, month_cols=months))
+    return sales_tab(new, None, month_cols=[c for c in new.columns if c != "market" and is_month_header(c)])
+
+
+def sales_level_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs whose sales moved to a new level, and when."""
+    return levels.sales_level_breaks(model_of(spark, source_dir))
+
+
+def abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each SKU's ABC class by sales value, beside the typed one."""
+    return classification.abc_classes(model_of(spark, source_dir))
 
 
 # -- planning ------------------------------------------------------------------------
@@ -333,6 +349,23 @@ def budgeted_order_plan(spark: SparkSession, source_dir: str, budget: float | No
     return replenishment.budgeted_order_plan(model_of(spark, source_dir), budget)
 
 
+def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The workbook's later stock count against its earlier one, with receipts and the latest month's sales between them."""
+    def tab(name: str) -> DataFrame:
+        return read_tab(spark, source_dir, name)
+
+    changes = tab("po_changes").select("change", clean_key("sku_id").alias("sku_id"), parse_number("received_qty").alias("received_qty"))
+    sold = _later_sales(spark, source_dir)
+    return reconciliation.stock_reconciliation(
+        cleaning.active_sku_rows(tab("product_master_later")), cleaning.parse_stock(tab("stock_onhand")),
+        cleaning.parse_stock(tab("stock_onhand_later")), changes, sold.only(sold.recent_months(1)))
+
+
+def skus_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of SKUs that share many purchase orders."""
+    return baskets.skus_ordered_together(model_of(spark, source_dir))
+
+
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted sales of each SKU in the latest months, beside actual and planned units, and in the coming ones."""
     return prediction.sales_forecast(model_of(spark, source_dir))

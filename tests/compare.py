@@ -7,7 +7,10 @@ import math
 
 import duckdb
 
-TABS = ("product_master", "sales_wide", "sales_wide_later", "rofo_wide", "po_lines", "stock_onhand", "supplier_master")
+TABS = (
+    "product_master", "sales_wide", "rofo_wide", "po_lines", "stock_onhand", "supplier_master",
+    "product_master_later", "sales_wide_later", "stock_onhand_later", "po_changes",
+)
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,20 +5,22 @@ from __future__ import annotations
 import pytest
 from compare import compare, duck_connection
 
-from stockroom.plans import reports
+from stockroom.plans import deliveries, reports
 from stockroom.plans.publish import publish_model
 from stockroom.plans.reference_sql import reference_sql
 from stockroom.model import load_model
 
 SQL = reference_sql()
 
-# Reports whose job writes tables; compared through their returned summary.
-WRITERS = {"load_model"}
+# Jobs that write tables first; compared through what they return.
+WRITERS = {"load_model", "delivery_times"}
 
 
 def run_job(spark, name, folder, tmp_path):
     if name == "load_model":
         return publish_model(load_model(spark, folder), str(tmp_path / "clean"))
+    if name == "delivery_times":
+        return deliveries.delivery_times(spark, folder)
     return getattr(reports, name)(spark, folder)
 
 
