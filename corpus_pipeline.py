@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all documents that the one
 kept, and returns the columns of ``docs``; the last one returns token ids.  ``run`` writes
 every stage to the shared checkpoint folder and reads it again, so lost executors cost one
 stage at most.
+
+Null texts count as empty.  Empty texts are equal to each other, so exact deduplication keeps one
+of those that the classifier lets through; they are near copies of nothing, hold no benchmark
+passage, and have no tokens.  Without documents, every stage returns no rows.
 """
 
 from __future__ import annotations
@@ -31,27 +35,28 @@ SIMILARITY = 80  # per cent of word sequences that near-duplicates have in commo
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a number for each row, ``ROW``, written out so that it never changes.
 
-    Ids may be missing or repeated, so verdicts are tied to rows by this number.
+    Ids may be missing or repeated, so verdicts are tied to rows by this number.  The columns
+    of the documents become fields of one, ``document``, so none can clash with the number.
     """
     path = shared_dir(docs.sparkSession, f"rows-{uuid.uuid4().hex}")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("document")).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def texts(rows: DataFrame) -> DataFrame:
     """The texts under their row numbers, which take the place of ids."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col(ROW).alias("doc_id"), "document.text")
 
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents, less the rows whose numbers are in ``gone``."""
-    return rows.join(gone.select(ROW), ROW, "left_anti").select([c for c in rows.columns if c != ROW])
+    return rows.join(gone.select(ROW), ROW, "left_anti").select("document.*")
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents, less all but one row of each group (``ROW, group``): the one with the smallest id, if any has one."""
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
-    members = checkpointed(groups.join(rows.select(ROW, "doc_id"), ROW))
+    members = checkpointed(groups.join(rows.select(ROW, "document.doc_id"), ROW))
     # Written out before it is joined, so that Spark can split the join at a very large group.
     first = checkpointed(members.groupBy("group").agg(F.min(order)[ROW].alias("first"), F.count("*").alias("n")).filter("n > 1"))
     return without(rows, members.join(first, "group").filter(F.col(ROW) != F.col("first")))
