@@ -4,7 +4,8 @@ A pre-token starts as a row of single-byte symbols.  A segment tree over the ran
 its adjacent pairs has the leftmost lowest-rank pair at its root; merging that pair
 changes three leaves and their paths to the root, and the word is done when no
 mergeable pair is left.  All new words of a batch are merged together, one merge per
-word and numpy step, and their tokens are remembered by the worker.
+word and numpy step, and their tokens are remembered by the worker.  In a very long word, all
+pairs of the lowest rank are merged in one step.
 
 The vocabulary is a ``tokenizers`` JSON file with a BPE model.  It is read on the
 driver and sent to the tasks; its size is that of the file, whatever the corpus.
@@ -33,6 +34,7 @@ NONE = np.iinfo(np.int64).max
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0"  # among the first 256 characters
 REMEMBERED = 300_000  # words whose tokens a worker keeps before it starts afresh
 GROUP_CELLS = 1 << 16  # symbols merged together at once
+LONG_WORD = 1 << 10  # bytes above which a word is merged on its own
 
 
 def byte_symbols() -> list[str]:
@@ -78,6 +80,9 @@ class Vocabulary:
         self.by_key = np.argsort(keys)
         self.keys = keys[self.by_key]
         self.merged = np.array([ids[a + b] for a, b in pairs])
+        # The first merge that uses each symbol.
+        self.first_use = np.full(len(self.tokens), len(pairs))
+        np.minimum.at(self.first_use, np.array([(ids[a], ids[b]) for a, b in pairs]), np.arange(len(pairs))[:, None])
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols; ``NONE`` where they do not merge (or one is missing, -1)."""
@@ -90,6 +95,11 @@ class Vocabulary:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         first = 0
         while first < len(words):
+            if len(words[first]) > LONG_WORD:
+                ids.append(self._merge_long(words[first]))
+                counts.append(np.array([len(ids[-1])]))
+                first += 1
+                continue
             width = 2
             while width < len(words[first]):
                 width *= 2
@@ -146,6 +156,53 @@ class Vocabulary:
         live = symbols[:, :width] >= 0
         return symbols[:, :width][live].astype(np.int32), live.sum(1)
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """The tokens of one very long word.
+
+        All pairs of the rank at the root are merged in one step, from left to right.  That is
+        the order of single merges wherever no earlier merge can use the new symbol; otherwise
+        only the leftmost pair is merged.
+        """
+        n, width = len(word), 1 << (len(word) - 1).bit_length()
+        data = np.frombuffer(word, np.uint8)
+        # Place ``n`` stands for both ends of the word.
+        symbols = np.append(self.inner[data], -1)
+        symbols[n - 1] = self.final[data[-1]]
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        before[0] = n
+        tree = np.full(2 * width, NONE)
+        tree[width : width + n] = self.ranks(symbols[:-1], symbols[1:])
+        size = width
+        while size > 1:
+            tree[size // 2 : size] = np.minimum(tree[size : 2 * size : 2], tree[size + 1 : 2 * size : 2])
+            size //= 2
+        while (rank := tree[1]) != NONE:
+            nodes = np.ones(1, np.int64)
+            while nodes[0] < width:
+                nodes = (2 * nodes[:, None] + (0, 1)).ravel()
+                nodes = nodes[tree[nodes] == rank]
+            at = nodes - width
+            if self.first_use[self.merged[rank]] < rank:
+                at = at[:1]
+            # In a row of equal symbols every second pair is used up by the one before it.
+            nth = np.arange(len(at))
+            begins = np.append(True, after[at[:-1]] != at[1:])
+            at = at[(nth - np.maximum.accumulate(np.where(begins, nth, 0))) % 2 == 0]
+            gone = after[at]
+            following = after[gone]
+            symbols[at], symbols[gone] = self.merged[rank], -1
+            after[at], before[following] = following, at
+            previous = before[at]
+            changed = np.concatenate((at, previous[previous < n]))
+            tree[width + gone] = NONE
+            tree[width + changed] = self.ranks(symbols[changed], symbols[after[changed]])
+            nodes = width + np.sort(np.concatenate((changed, gone)))
+            while nodes[0] > 1:
+                nodes = nodes >> 1
+                nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        return symbols[symbols >= 0].astype(np.int32)
+
     def _leaves(self, left, right, at, width: int) -> np.ndarray:
         ranks = self.ranks(left, right)
         return np.where(ranks == NONE, NONE, np.where(ranks == NONE, 0, ranks) * width + at)

@@ -30,7 +30,7 @@ class CuckooFilter:
     @classmethod
     def holding(cls, keys: Iterable[int], capacity: int) -> CuckooFilter:
         """A filter with the given stored keys, doubled until they all fit."""
-        keys = list(keys)
+        keys = array("Q", keys)
         while True:
             out = cls(capacity)
             try:

@@ -3,8 +3,8 @@
 Each text is reduced to fingerprints: of every ``SPAN - GRAM + 1`` consecutive word
 ``GRAM``-grams, the one with the smallest hash.  Equal spans of ``SPAN`` words select
 equal fingerprints, so every shared span leaves at least one match between a document
-and a test item.  Matches are then extended in both directions, and runs of ``SPAN``
-or more equal words are hits.  Items of fewer words are matched whole, by the hash of
+and a test item.  From the matching fingerprints the search extends in both directions, and
+runs of ``SPAN`` or more equal words are hits.  Items of fewer words are matched whole, by the hash of
 all their words.
 
 Documents first pass their fingerprints through a bit table of the test items'
@@ -113,27 +113,46 @@ def document_matches(docs: DataFrame, table: np.ndarray, short_lengths: list[int
     return map_batches(docs, work, "row_id long, mark long")
 
 
-def extend(doc: np.ndarray, item: np.ndarray, hit: np.ndarray) -> bool:
-    """Mark in ``hit`` the document words inside windows of the item; tell whether any occurs.
-
-    A window is ``SPAN`` consecutive item words, or a shorter item as a whole.  Matching
-    words are extended along the diagonals on which the two texts run in step.
-    """
-    span = min(SPAN, len(item))
-    order = np.argsort(item, kind="stable")
-    low, high = np.searchsorted(item[order], doc), np.searchsorted(item[order], doc, "right")
-    counts = high - low
-    at = np.repeat(np.arange(len(doc)), counts)
-    nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-    shift = at - order[np.repeat(low, counts) + nth]
-    run = np.lexsort((at, shift))
-    at, shift = at[run], shift[run]
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(shift) != 0)) + 1
-    begins, ends = np.concatenate(([0], breaks)), np.concatenate((breaks, [len(at)]))
-    long = ends - begins >= span
-    for a, b in zip(begins[long], ends[long], strict=True):
-        hit[at[a] : at[b - 1] + 1] = True
-    return bool(len(at)) and bool(long.any())
+class Suspect:
+    """The words of one document, and its fingerprints as starting points for matches."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.hit = np.zeros(len(words), bool)
+        grams = ngram_hashes(words, GRAM)
+        self.at = np.flatnonzero(window_minima(grams, SPAN - GRAM + 1))
+        self.marks = grams[self.at]
+        self.windows: dict[int, np.ndarray] = {}
+
+    def hashes(self, span: int) -> np.ndarray:
+        """A hash for each run of ``span`` words, computed once."""
+        if span not in self.windows:
+            self.windows[span] = ngram_hashes(self.words, span)
+        return self.windows[span]
+
+    def extend(self, item: np.ndarray) -> bool:
+        """Mark the words inside windows of the item; tell whether any occurs.
+
+        A window is ``SPAN`` consecutive item words, or a shorter item as a whole.  Every
+        occurrence holds a fingerprint that the item shares, so the search starts from those
+        and extends as far to both sides as a window reaches.  Room and time grow with the
+        sum of both lengths, even where all words are equal.
+        """
+        span = min(SPAN, len(item))
+        windows = self.hashes(span)
+        if span == SPAN:
+            grams = ngram_hashes(item, GRAM)
+            seeds = self.at[np.isin(self.marks, grams[window_minima(grams, SPAN - GRAM + 1)])]
+            near = np.zeros(len(windows) + SPAN, bool)
+            for back in range(SPAN - GRAM + 1):
+                near[seeds[seeds >= back] - back] = True
+            starts = np.flatnonzero(near[: len(windows)])
+        else:
+            starts = np.arange(len(windows))
+        starts = starts[np.isin(windows[starts], ngram_hashes(item, span))]
+        for step in range(span):
+            self.hit[starts + step] = True
+        return bool(len(starts))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -160,17 +179,19 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         suspects = batch["items"].to_pylist()
         for words in word_blocks(utf8(batch["text"]), ALPHANUMERIC):
             for i, items in enumerate(suspects[words.texts]):
-                doc = words.hashes[words.first[i] : words.first[i + 1]]
-                hit, found = np.zeros(len(doc), bool), set()
-                for item in items or ():
-                    if extend(doc, np.array(item["words"], np.int64).view(np.uint64), hit):
-                        found.add(item["item_id"])
+                size, hits, found = int(words.first[i + 1] - words.first[i]), 0, set()
+                if items:
+                    suspect = Suspect(words.hashes[words.first[i] : words.first[i + 1]])
+                    for item in items:
+                        if suspect.extend(np.array(item["words"], np.int64).view(np.uint64)):
+                            found.add(item["item_id"])
+                    hits = int(suspect.hit.sum())
                 names = sorted(x for x in found if x is not None)
-                out["n_words"].append(len(doc))
-                out["n_hit"].append(int(hit.sum()))
+                out["n_words"].append(size)
+                out["n_hit"].append(hits)
                 out["n_items"].append(len(names))
                 out["items_sha256"].append(sha256(",".join(names).encode()).hexdigest())
-                out["contaminated"].append(bool(hit.any()))
+                out["contaminated"].append(hits > 0)
                 out["item_ids"].append(names)
         return out | {"doc_id": batch["doc_id"]}
 

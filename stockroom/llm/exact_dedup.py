@@ -15,8 +15,10 @@ alike.  Columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,9 @@ from stockroom.session import checkpointed
 
 SPACE = b" \t\n\r\x0b\x0c"
 INDEX_SCHEMA = "digest binary, keep_id long, refs long"
+SIZE = 32  # bytes of a digest
 COMBINED = 500_000  # digests that a task combines before it passes them on
+RETURNED = 50_000  # rows that a shard hands over at a time
 
 
 def squeeze(text: bytes) -> bytes:
@@ -53,49 +57,111 @@ def smaller(a: int | None, b: int | None) -> int | None:
 
 
 class DigestShard:
-    """Live digests of one shard: a cuckoo filter in front of exact buckets."""
+    """Live digests of one shard: a cuckoo filter in front of exact buckets.
+
+    Digests, ids and counts lie in flat arrays, under 100 bytes for each digest.  A bucket is
+    a chain of places in them; freed places are used again.
+    """
 
     def __init__(self, capacity: int = 1024):
-        self.capacity = capacity
         self.filter = CuckooFilter(capacity)
-        self.buckets: dict[int, dict[bytes, list]] = {}
+        self.capacity = capacity
+        self.digests = bytearray()
+        self.ids, self.refs, self.after = array("q"), array("q"), array("q")
+        self.named = bytearray()  # whether the digest has an id
+        self.free = array("q")
+        self.heads = array("q", [-1]) * capacity
 
     @staticmethod
     def key(digest: bytes) -> int:
         return int.from_bytes(digest[:8], "little")
 
-    def find(self, digest: bytes) -> list | None:
-        """The live entry ``[keep_id, refs]``; a filter hit is verified against the bucket."""
+    def digest(self, at: int) -> bytes:
+        return bytes(self.digests[at * SIZE : at * SIZE + SIZE])
+
+    def live(self) -> Iterator[int]:
+        return (at for at, refs in enumerate(self.refs) if refs > 0)
+
+    def _place(self, digest: bytes) -> int:
+        """Where the digest lies, or -1; a filter hit is verified against the bucket."""
         key = self.key(digest)
-        return self.buckets.get(key, {}).get(digest) if key in self.filter else None
+        if key not in self.filter:
+            return -1
+        at = self.heads[key % self.capacity]
+        while at >= 0 and self.digests[at * SIZE : at * SIZE + SIZE] != digest:
+            at = self.after[at]
+        return at
+
+    def _entry(self, at: int) -> tuple[int | None, int]:
+        return self.ids[at] if self.named[at] else None, self.refs[at]
+
+    def find(self, digest: bytes) -> tuple[int | None, int] | None:
+        """The ``keep_id`` and number of copies of a live digest."""
+        at = self._place(digest)
+        return self._entry(at) if at >= 0 else None
+
+    def _set_id(self, at: int, doc_id: int | None) -> None:
+        self.named[at], self.ids[at] = doc_id is not None, doc_id or 0
+
+    def _link(self, at: int, key: int) -> None:
+        bucket = key % self.capacity
+        self.after[at], self.heads[bucket] = self.heads[bucket], at
+
+    def _grow(self, key: int) -> None:
+        """Rebuild filter and buckets larger from the stored digests; ``key`` is about to join them."""
+        self.capacity *= 2
+        self.filter = CuckooFilter.holding(chain((self.key(self.digest(at)) for at in self.live()), [key]), self.capacity)
+        self.heads = array("q", [-1]) * self.capacity
+        for at in self.live():
+            self._link(at, self.key(self.digest(at)))
 
     def insert(self, digest: bytes, doc_id: int | None, refs: int = 1) -> None:
-        entry = self.find(digest)
-        if entry:
-            entry[0], entry[1] = smaller(entry[0], doc_id), entry[1] + refs
+        at = self._place(digest)
+        if at >= 0:
+            self._set_id(at, smaller(self._entry(at)[0], doc_id))
+            self.refs[at] += refs
             return
         key = self.key(digest)
         try:
             self.filter.add(key)
         except FilterFull:
-            self.capacity *= 2
-            stored = (k for k, bucket in self.buckets.items() for _ in bucket)
-            self.filter = CuckooFilter.holding([*stored, key], self.capacity)
-        self.buckets.setdefault(key, {})[digest] = [doc_id, refs]
+            self._grow(key)
+        if self.free:
+            at = self.free.pop()
+            self.digests[at * SIZE : at * SIZE + SIZE] = digest
+        else:
+            at = len(self.refs)
+            self.digests += digest
+            self.named.append(0)
+            for column in (self.ids, self.refs, self.after):
+                column.append(0)
+        self._set_id(at, doc_id)
+        self.refs[at] = refs
+        self._link(at, key)
 
     def delete(self, digest: bytes, refs: int = 1) -> None:
         """Take away copies; with the last one the digest leaves filter and bucket.  Unknown digests are ignored."""
-        entry = self.find(digest)
-        if not entry:
+        at = self._place(digest)
+        if at < 0:
             return
-        entry[1] -= refs
-        if entry[1] <= 0:
-            key = self.key(digest)
-            self.filter.remove(key)
-            del self.buckets[key][digest]
+        self.refs[at] -= refs
+        if self.refs[at] > 0:
+            return
+        key = self.key(digest)
+        self.filter.remove(key)
+        bucket = key % self.capacity
+        if self.heads[bucket] == at:
+            self.heads[bucket] = self.after[at]
+        else:
+            before = self.heads[bucket]
+            while self.after[before] != at:
+                before = self.after[before]
+            self.after[before] = self.after[at]
+        self.refs[at] = 0
+        self.free.append(at)
 
     def entries(self) -> Iterator[tuple[bytes, int | None, int]]:
-        return ((d, *entry) for bucket in self.buckets.values() for d, entry in bucket.items())
+        return ((self.digest(at), *self._entry(at)) for at in self.live())
 
 
 def _rows(entries) -> dict:
@@ -125,7 +191,9 @@ def _index_shard(batches) -> Iterator[dict]:
                 shard.insert(digest, keep_id, refs)
             else:
                 shard.delete(digest, -refs)
-    yield _rows(shard.entries())
+    entries = shard.entries()
+    while rows := list(islice(entries, RETURNED)):
+        yield _rows(rows)
 
 
 def update_index(index: DataFrame | None, added: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:

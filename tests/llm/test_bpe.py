@@ -33,3 +33,11 @@ def test_documents(spark):
         assert row.ids == EXPECTED.encode(text, add_special_tokens=False).ids
         assert row.text == EXPECTED.decode(row.ids, skip_special_tokens=False)
     assert encode_texts(docs.limit(0), PATH).count() == 0
+
+
+def test_very_long_words():
+    r = random.Random(1)
+    for word in ("a" * 1_000_000, "".join(r.choice("abcdefghij") for _ in range(200_000)), "é" * 3001, "ab漢" * 5000, "aab" * 700 + "a"):
+        ids, starts = ENCODER.encode(["so " + word, word])
+        assert ids[starts[1] :].tolist() == EXPECTED.encode(word, add_special_tokens=False).ids
+        assert ids[: starts[1]].tolist() == EXPECTED.encode("so " + word, add_special_tokens=False).ids

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from hashlib import sha256
 
-from stockroom.llm.decontaminate import find_contamination
+import numpy as np
+
+from stockroom.llm.decontaminate import Suspect, find_contamination
+from stockroom.llm.wordhash import ALPHANUMERIC, hash_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -47,3 +51,23 @@ def test_equals_search_of_all_windows(spark):
         assert (row.n_words, row.n_hit, row.n_items, row.items_sha256, row.contaminated) == expected(texts[row.doc_id], items), texts[row.doc_id]
     assert find_contamination(docs.limit(0), tests).count() == 0
     assert not any(r.contaminated for r in find_contamination(docs, tests.limit(0)).collect())
+
+
+def test_memory_grows_with_the_lengths_not_their_product():
+    document, item = (hash_words([b"again " * n], ALPHANUMERIC).hashes for n in (200_000, 2_000))
+    tracemalloc.start()
+    suspect = Suspect(document)
+    assert suspect.extend(item) and suspect.hit.all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert not Suspect(document).extend(np.arange(50, dtype=np.uint64))
+
+
+def test_repeated_rows_missing_ids_and_a_very_long_text(spark):
+    leak = " ".join(f"w{i}" for i in range(12))
+    long = "x y z " * 300_000 + leak
+    rows = [(1, leak), (1, leak), (None, "so " + leak), (None, None), (2, long)]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([("q", leak)], "item_id string, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r.n_items) for r in found.collect()) == [
+        (0, 0, 0, 0), (0, 13, 12, 1), (1, 12, 12, 1), (1, 12, 12, 1), (2, 900_012, 12, 1)]

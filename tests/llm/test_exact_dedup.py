@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
@@ -49,6 +50,36 @@ def test_shard_grows_and_shrinks():
     assert all(shard.find(d) is None for d in digests[::2]) and all(shard.find(d) for d in digests[1::2])
 
 
+def test_shard_equals_a_dictionary_after_random_changes():
+    r, shard, plain = random.Random(7), DigestShard(capacity=4), {}
+    digests = [sha256(str(i).encode()).digest() for i in range(300)]
+    for _ in range(20_000):
+        d, n = r.choice(digests), r.randint(1, 3)
+        if r.random() < 0.45:
+            doc_id = r.choice([None, r.randrange(-50, 50)])
+            old = plain.get(d, (None, 0))
+            plain[d] = min((x for x in (old[0], doc_id) if x is not None), default=None), old[1] + n
+            shard.insert(d, doc_id, n)
+        else:
+            shard.delete(d, n)
+            if d in plain and plain[d][1] > n:
+                plain[d] = plain[d][0], plain[d][1] - n
+            else:
+                plain.pop(d, None)
+    assert {d: (i, n) for d, i, n in shard.entries()} == plain
+    assert all(shard.find(d) == plain.get(d) for d in digests)
+
+
+def test_a_digest_takes_under_100_bytes():
+    tracemalloc.start()
+    shard = DigestShard()
+    for i in range(100_000):
+        shard.insert(sha256(str(i).encode()).digest(), i)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 100 * 100_000
+
+
 def test_filter_keeps_every_live_key():
     keys = [i * 0x9E3779B97F4A7C15 % 2**64 for i in range(3000)]
     table = CuckooFilter.holding(keys, 10)

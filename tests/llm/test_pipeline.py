@@ -41,3 +41,18 @@ def test_rejected_rows_without_an_id(spark, small_dir):
     kept = corpus_pipeline.keep_good(spark, docs, small_dir)
     nameless = corpus_pipeline.keep_good(spark, docs.selectExpr("cast(null as long) as doc_id", "text"), small_dir)
     assert nameless.count() == kept.count() < docs.count()
+
+
+def test_no_documents_long_texts_and_clashing_columns(spark, small_dir):
+    stages = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
+    schema = "doc_id long, text string, corpus_row string, document int, row_id int, digest int"
+    empty = spark.createDataFrame([], schema)
+    for stage in stages:
+        out = stage(spark, empty, small_dir)
+        assert out.columns == empty.columns and out.count() == 0
+    long = " ".join(f"w{i}" for i in range(300_000))
+    docs = spark.createDataFrame([(1, long, "mine", 5, 6, 7), (2, long, "gone", 5, 6, 7), (3, None, "none", 5, 6, 7)], schema)
+    assert sorted(map(tuple, corpus_pipeline.drop_copies(spark, docs, small_dir).collect()))[0] == (1, long, "mine", 5, 6, 7)
+    for stage in stages[1:]:
+        docs = stage(spark, docs, small_dir)
+    assert [(r.doc_id, r.corpus_row) for r in docs.orderBy("doc_id").collect()] == [(1, "mine"), (3, "none")]
