@@ -129,3 +129,10 @@ def test_corrections_equal_a_comparison_with_every_product(spark):
         expected |= {(k, p, d, typed.count(k)) for d, p in near if d == best and d <= 1}
     found = [tuple(r) for r in sku_code_corrections(raw).collect()]
     assert sorted(found) == sorted(expected) and {r[2] for r in found} == {0, 1}
+
+
+def test_corrections_never_send_the_product_codes_through_the_driver(spark):
+    tabs = {tab: (["SKU ID", "Jan 25"], [("K1", "1")]) for tab in ("sales", "forecast", "po", "stock")}
+    found = sku_code_corrections(raw_tabs(spark, product=(["SKU ID", "Status"], [("k1", "Active")]), **tabs))
+    assert found.count() == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
