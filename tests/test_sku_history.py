@@ -11,7 +11,7 @@ import pytest
 from fixtures import raw_tabs, text_frame
 
 from stockroom.model import build_model
-from stockroom.operators import deliveries
+from stockroom.operators import baskets, deliveries
 from stockroom.operators.baskets import skus_ordered_together
 from stockroom.operators.classification import abc_classes
 from stockroom.operators.cleaning import active_sku_rows, parse_purchase_orders, parse_stock
@@ -113,6 +113,14 @@ def test_sets_of_skus_equal_a_count_of_all_subsets(spark):
     assert skus_ordered_together(model, min_orders=81).count() == 0
 
 
+def test_long_orders_are_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK", 2)
+    lines = [(f"P{i}", k) for i in range(3) for k in "ABCDE"] + [("P3", k) for k in "AB"]
+    model = build_model(raw_tabs(spark, product=products("ABCDE"), po=(["PO Number", "SKU ID"], lines)))
+    found = {"".join(r.skus): r.orders for r in skus_ordered_together(model, min_orders=3).collect()}
+    assert found == {"".join(s): 4 if s == ("A", "B") else 3 for k in range(2, 6) for s in combinations("ABCDE", k)}
+
+
 def test_reconciliation_adds_up_all_sites(spark):
     def stock(*rows):
         return parse_stock(raw_tabs(spark, stock=(["SKU ID", "Warehouse", "Quantity Available"], list(rows))).stock)
