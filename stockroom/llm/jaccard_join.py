@@ -43,7 +43,6 @@ CUTS = 4  # fragments of a group's sets
 TILE = 2_000_000  # hashes of a group compared together; each document counts for DOCUMENT more
 DOCUMENT = 8000
 COLUMNS = 4096  # hashes per step of a matrix product
-SMALL = 1_000_000  # ids that may be sent to every task
 
 
 def word_runs(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -63,38 +62,25 @@ def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
 
 
-def set_digest(hashes: np.ndarray) -> bytes:
-    return blake2b(hashes.tobytes(), digest_size=16).digest()
+def set_node(hashes: np.ndarray) -> int:
+    """The number that stands for a set."""
+    return int.from_bytes(blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest``: equal sets have equal digests."""
+    """``doc_id, n_shingles, node``: equal sets have the same node."""
     def work(batch):
         sets = [*word_runs(utf8(batch["text"]))]
-        return {"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "digest": [set_digest(s) for s in sets]}
+        return {"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "node": [set_node(s) for s in sets]}
 
-    return map_batches(docs.select("doc_id", "text"), work, "doc_id long, n_shingles long, digest binary")
+    return map_batches(docs.select("doc_id", "text"), work, "doc_id long, n_shingles long, node long")
 
 
-def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, digest, text``.  Few nodes are sent to the texts, many meet them in a shuffle."""
-    nodes = nodes.select("node", "digest", "doc_id")
-    few = nodes.limit(SMALL + 1).count() <= SMALL
-    return docs.filter("text is not null").join(F.broadcast(nodes) if few else nodes, "doc_id").select("node", "digest", "text")
-
-
-def own_sets(batch) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node with its set.  Where an id has several texts, the others are left out."""
-    sets = word_runs(utf8(batch["text"]))
-    return ((n, s) for n, d, s in zip(batch["node"].to_pylist(), batch["digest"].to_pylist(), sets, strict=True) if set_digest(s) == d)
-
-
-def _cut(batch, fragments: int) -> dict:
+def _cut(nodes: list[int], sets: list[np.ndarray], fragments: int) -> dict:
     """One row for each fragment: the nodes, how many hashes each has there, and the hashes.
 
     Within a fragment 32 bits are kept; a rare clash makes a hash look shared, which is safe.
     """
-    nodes, sets = zip(*own_sets(batch), strict=True)
     hashes = np.concatenate(sets)
     part = fragment_of(hashes, fragments)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -111,6 +97,12 @@ def _cut(batch, fragments: int) -> dict:
     return out | {"fragment": used}
 
 
+def _cut_texts(batch, fragments: int) -> dict:
+    """The distinct sets of a batch of texts, cut (see ``_cut``)."""
+    sets = {set_node(s): s for s in word_runs(utf8(batch["text"])) if len(s)}
+    return _cut([*sets], [*sets.values()], fragments) if sets else {"fragment": [], "nodes": [], "counts": [], "hashes": []}
+
+
 def _one_each(rows: DataFrame, column: str, values: int) -> DataFrame:
     """A task for each value of ``column``, which counts from 0."""
     return rows.repartitionById(values, F.col(column).cast("int")).sortWithinPartitions(column)
@@ -126,7 +118,12 @@ def _shared(batches, slices: int) -> Iterator[dict]:
         for first, last in group_slices(table, "fragment"):
             rows = slice(first, last)
             nodes, counts = _joined(table, "nodes", np.int64, rows), _joined(table, "counts", np.uint32, rows)
-            _, number, times = np.unique(_joined(table, "hashes", np.uint32, rows), return_inverse=True, return_counts=True)
+            # Equal sets from several batches count once.
+            once = np.zeros(len(nodes), bool)
+            once[np.unique(nodes, return_index=True)[1]] = True
+            hashes = _joined(table, "hashes", np.uint32, rows)[np.repeat(once, counts)]
+            nodes, counts = nodes[once], counts[once]
+            _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
             starts = np.concatenate(([0], np.cumsum(counts[:-1], dtype=np.int64)))
             shared = np.add.reduceat(times[number] > 1, starts, dtype=np.uint32)
             part = np.where(shared > 0, fragment_of(mix(nodes.view(np.uint64)), slices), slices)
@@ -145,22 +142,27 @@ def _summed(batches) -> Iterator[dict]:
             yield {"node": nodes, "shared": np.bincount(number, weights=_joined(table, "shared", np.uint32, rows)).astype(np.int64)}
 
 
-def sharing_sets(docs: DataFrame, nodes: DataFrame, percent: int, fragment: int = FRAGMENT) -> DataFrame:
-    """The nodes whose sets share enough hashes with others to be similar to one."""
-    total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+def sharing_sets(docs: DataFrame, sized: DataFrame, nodes: DataFrame, percent: int, fragment: int = FRAGMENT) -> DataFrame:
+    """``node, n_shingles, hashes`` of the sets that share enough hashes with others to be similar to one.
+
+    ``sized`` has the set size of each document, ``nodes`` one document for each set.
+    """
+    docs = docs.filter("text is not null and doc_id is not null")
+    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = total // fragment + 1
-    cut = map_batches(texts_of(docs, nodes), lambda b: _cut(b, fragments),
-                      "fragment long, nodes binary, counts binary, hashes binary")
+    cut = map_batches(docs.select("text"), lambda b: _cut_texts(b, fragments), "fragment long, nodes binary, counts binary, hashes binary")
     partial = map_stream(_one_each(cut, "fragment", fragments), lambda batches: _shared(batches, fragments),
                          "slice long, nodes binary, shared binary")
     shared = map_stream(_one_each(partial, "slice", fragments), _summed, "node long, shared long")
-    sharing = nodes.join(shared, "node").filter(F.col("shared") * 100 >= F.col("n_shingles") * percent)
+    sharing = checkpointed(nodes.join(shared, "node").filter(F.col("shared") * 100 >= F.col("n_shingles") * percent).select("node", "doc_id"))
 
     def work(batch):
-        found = [*own_sets(batch)]
-        return {"node": [n for n, _ in found], "n_shingles": [len(h) for _, h in found], "hashes": [h.tobytes() for _, h in found]}
+        # Where an id has several texts, the others are left out.
+        sets = zip(batch["node"].to_pylist(), word_runs(utf8(batch["text"])), strict=True)
+        found = {n: s for n, s in sets if set_node(s) == n}
+        return {"node": [*found], "n_shingles": [len(h) for h in found.values()], "hashes": [h.tobytes() for h in found.values()]}
 
-    return map_batches(texts_of(docs, checkpointed(sharing)), work, "node long, n_shingles long, hashes binary")
+    return map_batches(docs.join(sharing, "doc_id").select("node", "text"), work, "node long, n_shingles long, hashes binary")
 
 
 def _hashes(batch) -> list[np.ndarray]:
@@ -230,7 +232,7 @@ def _partial_overlaps(batches) -> Iterator[dict]:
 
 
 def spanning_forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs that connect whatever the symmetric matrix connects."""
+    """Pairs that connect whatever the symmetric matrix connects: the first member of each component with the others."""
     rest = np.ones(len(linked), bool)
     for root in range(len(linked)):
         if not rest[root]:
@@ -241,7 +243,7 @@ def spanning_forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             new = np.flatnonzero(linked[i] & rest)
             rest[new] = False
             queue += new.tolist()
-            yield from ((i, j) for j in new.tolist())
+            yield from ((root, j) for j in new.tolist())
 
 
 def _similar(batches, percent: int) -> Iterator[dict]:
@@ -275,14 +277,15 @@ def jaccard_links(docs: DataFrame, similarity: int = SIMILARITY, fragment: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sized = checkpointed(set_sizes(docs))
-    nodes = checkpointed(sized.filter("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")).withColumn("node", F.monotonically_increasing_id()))
-    sets = checkpointed(sharing_sets(docs, nodes, similarity, fragment))
+    # One document stands for all with the same set.
+    nodes = checkpointed(sized.filter("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    sets = checkpointed(sharing_sets(docs, sized, nodes, similarity, fragment))
     ids = nodes.select("node", "doc_id")
     links = similar_pairs(sets, candidate_groups(sets, similarity), similarity, tile)
     for end in ("a", "b"):
         links = links.join(ids.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("doc_id", end)
-    same = sized.select(F.col("doc_id").alias("a"), "digest").join(nodes.select("digest", F.col("doc_id").alias("b")), "digest").select("a", "b")
+    same = sized.select(F.col("doc_id").alias("a"), "node").join(nodes.select("node", F.col("doc_id").alias("b")), "node").select("a", "b")
     linked = components(links.unionByName(same).filter("a <> b"))
     return (
         sized.select(F.col("doc_id").alias("node"), "n_shingles")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from stockroom.llm.jaccard_join import jaccard_links, overlaps, spanning_forest
+from stockroom.llm.jaccard_join import jaccard_links, overlaps, set_sizes, sharing_sets, spanning_forest
 
 
 def word_set(text: str | None) -> frozenset:
@@ -63,6 +63,23 @@ def test_links_equal_those_of_all_pairs(spark, corpus, sizes):
     assert len(set(low.values())) < len(low) - 30
 
 
+def test_ids_are_not_gathered_in_one_place(spark, monkeypatch):
+    def refuse(_):
+        raise AssertionError("a table that grows with the corpus is sent whole to every task")
+
+    monkeypatch.setattr("pyspark.sql.functions.broadcast", refuse)
+    rows = [(1, "a b c d e f"), (2, "a b c d  e f"), (3, "x")]
+    assert result(jaccard_links(spark.createDataFrame(rows, "doc_id long, text string"))) == {1: (3, 1), 2: (3, 1), 3: (1, 3)}
+
+
+def test_equal_sets_share_nothing_with_themselves(spark):
+    # Copies in several partitions are one set, so no set here is like another.
+    docs = spark.createDataFrame([(i, "a b c d e f") for i in range(40)] + [(40, "u v w x y z")], "doc_id long, text string").repartition(8)
+    sized = set_sizes(docs)
+    nodes = sized.groupBy("node").agg({"doc_id": "min", "n_shingles": "min"}).toDF("node", "doc_id", "n_shingles")
+    assert sharing_sets(docs, sized, nodes, 85).count() == 0
+
+
 def test_missing_and_repeated_ids_and_other_columns(spark):
     text = "a b c d e f g h"
     rows = [(5, text, 1), (5, "x y z", 2), (7, "x y z", 3), (9, text, 4), (None, text, 5), (11, None, 6)]
