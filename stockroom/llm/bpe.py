@@ -28,13 +28,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.arrow import map_batches
+from stockroom.llm.arrow import map_stream, map_texts
 
 NONE = np.iinfo(np.int64).max
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0"  # among the first 256 characters
 REMEMBERED = 300_000  # words whose tokens a worker keeps before it starts afresh
 GROUP_CELLS = 1 << 16  # symbols merged together at once
 LONG_WORD = 1 << 10  # bytes above which a word is merged on its own
+DECODED = 500  # documents decoded together
 
 
 def byte_symbols() -> list[str]:
@@ -288,7 +289,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         ids = pa.ListArray.from_arrays(pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
         return {"doc_id": batch["doc_id"], "ids": ids}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, ids array<int>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -302,8 +303,12 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def work(batch):
         name = tokens.value.__getitem__
-        # One document at a time: a whole batch of ids takes too much room as Python numbers.
+        # One document at a time: many ids take too much room as Python numbers.
         return {"doc_id": batch["doc_id"], "ids": batch["ids"],
                 "text": [" ".join(map(name, ids.as_py() or ())) for ids in batch["ids"]]}
 
-    return map_batches(encoded.select("doc_id", "ids"), work, "doc_id long, ids array<int>, text string")
+    def parts(batches):
+        # The texts are several times as large as the ids, so a whole batch of them is not kept.
+        return (work(b.slice(start, DECODED)) for b in batches for start in range(0, b.num_rows, DECODED))
+
+    return map_stream(encoded.select("doc_id", "ids"), parts, "doc_id long, ids array<int>, text string")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from stockroom.llm import bpe
 from stockroom.llm.bpe import Encoder, Vocabulary, decode_ids, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -41,3 +43,10 @@ def test_very_long_words():
         ids, starts = ENCODER.encode(["so " + word, word])
         assert ids[starts[1] :].tolist() == EXPECTED.encode(word, add_special_tokens=False).ids
         assert ids[: starts[1]].tolist() == EXPECTED.encode("so " + word, add_special_tokens=False).ids
+
+
+def test_texts_are_decoded_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "map_stream", lambda df, work, schema: work)
+    decode = decode_ids(spark.createDataFrame([], "doc_id long, ids array<int>"), PATH)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200), "ids": [[i] for i in range(1200)]})
+    assert [len(part["text"]) for part in decode([batch])] == [500, 500, 200]
