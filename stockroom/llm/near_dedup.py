@@ -117,15 +117,16 @@ def part_keys(nodes: DataFrame) -> DataFrame:
 
 
 def forest(size: int, linked) -> Iterator[tuple[int, int]]:
-    """A spanning forest of ``size`` members; ``linked(i, rest)`` marks which of ``rest`` are linked with i."""
+    """Pairs of the first member of each component of ``size`` members with its others; ``linked(i, rest)`` marks which of ``rest`` are linked with i."""
     rest = np.arange(size)
     while len(rest) > 1:
-        queue, rest = [int(rest[0])], rest[1:]
+        first, rest = int(rest[0]), rest[1:]
+        queue = [first]
         while queue and len(rest):
             i = queue.pop()
             found = linked(i, rest)
             new = rest[found].tolist()
-            yield from ((i, j) for j in new)
+            yield from ((first, j) for j in new)
             queue += new
             rest = rest[~found]
 
@@ -137,9 +138,11 @@ def _near_signatures(batches) -> Iterator[dict]:
         most = distance(values.shape[1])
         edges: set[tuple[int, int]] = set()
         for first, last in group_slices(table):
-            group = values[first:last]
+            # In order of the nodes, so that those that meet under many keys get the same edges.
+            order = first + np.argsort(nodes[first:last])
+            group = values[order]
             pairs = forest(last - first, lambda i, rest, g=group: (g[rest] != g[i]).sum(1) <= most)
-            edges.update((int(nodes[first + i]), int(nodes[first + j])) for i, j in pairs)
+            edges.update((int(nodes[order[i]]), int(nodes[order[j]])) for i, j in pairs)
         yield {"a": [a for a, _ in edges], "b": [b for _, b in edges]}
 
 

@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from stockroom.llm import components as graph
 from stockroom.llm.components import components
-from stockroom.llm.near_dedup import distance, miss_rate, near_duplicates, signature, signature_length
+from stockroom.llm.near_dedup import distance, forest, miss_rate, near_duplicates, signature, signature_length
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -93,3 +94,17 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 95), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 61)} | {95: 90, 100: 90}
+
+
+def test_stars_need_no_further_round(spark, monkeypatch):
+    written, write = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: written.append(df) or write(df))
+    edges = [(1, i) for i in range(2, 9)] + [(20, 30), (20, 25)]
+    found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {i: 1 for i in range(2, 9)} | {30: 20, 25: 20}
+    assert len(written) == 2
+
+
+def test_forest_links_all_to_the_first():
+    chain = forest(5, lambda i, rest: abs(rest - i) == 1)
+    assert sorted(chain) == [(0, 1), (0, 2), (0, 3), (0, 4)]
