@@ -23,6 +23,7 @@ from stockroom.llm.decontaminate import find_contamination
 from stockroom.llm.exact_dedup import exact_groups
 from stockroom.llm.labels import label_share, training_rows
 from stockroom.llm.near_dedup import near_duplicates
+from stockroom.llm.prefilter import split_by_match
 from stockroom.llm.quality import fit_quality, good_documents
 from stockroom.llm.queries import table
 from stockroom.session import checkpointed, shared_dir
@@ -49,8 +50,13 @@ def texts(rows: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents, less the rows whose numbers are in ``gone``."""
-    return rows.join(gone.select(ROW), ROW, "left_anti").select("document.*")
+    """The documents, less the rows whose numbers are in ``gone``.
+
+    Only rows that may be among those are shuffled, not the texts of all that stay.
+    """
+    gone = checkpointed(gone.select(ROW))
+    doubtful, stay = split_by_match(rows, ROW, gone)
+    return stay.union(doubtful.join(gone, ROW, "left_anti")).select("document.*")
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.arrow import map_batches, map_stream, utf8
 from stockroom.llm.components import components
 from stockroom.llm.groups import by_tile, group_slices, tiled, whole_groups
+from stockroom.llm.prefilter import split_by_match
 from stockroom.llm.wordhash import NOT_SPACE, mix, ngram_hashes, word_blocks
 from stockroom.session import checkpointed
 
@@ -192,8 +193,10 @@ def similar_documents(docs: DataFrame, nodes: DataFrame, groups: DataFrame, perc
     roots = groups.select(F.col("component").alias("node"), "component").distinct()
     members = groups.unionByName(roots).join(nodes.select("node", "n_shingles"), "node")
     weights = members.groupBy("component").agg(F.sum(F.col("n_shingles") + DOCUMENT).alias("weight"))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.join(weights, "component"), "node")
-    tiles = tiled(texts.filter("text is not null"), "component", "node", "weight", tile).select("tile", "node", "text")
+    # Most documents are in no group, and their texts stay where they are.
+    grouped, _ = split_by_match(docs.filter("text is not null").select(F.col("doc_id").alias("node"), "text"), "node", groups.unionByName(roots))
+    texts = grouped.join(members.join(weights, "component"), "node")
+    tiles = tiled(texts, "component", "node", "weight", tile).select("tile", "node", "text")
     return map_stream(by_tile(tiles), lambda batches: _similar_documents(batches, percent), "a long, b long")
 
 
